@@ -36,44 +36,68 @@ def record_mentions(records: DataFrame, model: str | None = None, sentiment_col:
     """Mentions from scored records: one row per (record, ticker), weighted by its copies.
 
     ``records`` has ``subreddit, year, month, copies, tickers`` and a sentiment
-    column; ``model`` labels it unless the records already carry a model column.
+    column (optional: without one, sentiment is null); ``model`` labels it
+    unless the records already carry a model column.
     """
     model_col = F.lit(model) if model is not None else F.col("model")
+    sentiment = F.col(sentiment_col) if sentiment_col in records.columns else F.lit(None)
     return records.where(F.size("tickers") > 0).select(
         model_col.alias("model"), "subreddit", "year", "month",
         F.col("copies").alias("weight"),
-        F.col(sentiment_col).cast("double").alias("sentiment"),
+        sentiment.cast("double").alias("sentiment"),
         F.explode("tickers").alias("ticker"),
     )
 
 
-def monthly_signals(mentions: DataFrame) -> DataFrame:
-    """Mentions and mean sentiment per (model, community, month, ticker), with totals.
+def monthly_partials(mentions: DataFrame) -> DataFrame:
+    """Mention count and summed sentiment per (model, community, month, ticker).
 
-    ``mentions`` has ``model, subreddit, year, month, ticker, sentiment`` and an
-    optional ``weight`` (how many identical mention rows the row stands for).
-    ``total_*_sub`` span all months of the community and ticker,
-    ``total_*_all`` all communities and months of the ticker. No filtering.
+    These sums add up across batches, so they are the state an incremental
+    job keeps and merges.
     """
     weight = F.col("weight") if "weight" in mentions.columns else F.lit(1)
-    monthly = mentions.groupBy(*SIGNAL_KEY).agg(
+    return mentions.groupBy(*SIGNAL_KEY).agg(
         F.sum(weight).cast("long").alias("mentions"),
-        F.sum(weight * F.col("sentiment")).alias("_sentiment_sum"),
+        F.sum(weight * F.col("sentiment")).alias("sentiment_sum"),
     )
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Add up partial sums that share a key (from several batches)."""
+    return partials.groupBy(*SIGNAL_KEY).agg(
+        F.sum("mentions").cast("long").alias("mentions"), F.sum("sentiment_sum").alias("sentiment_sum")
+    )
+
+
+def signals_from_partials(partials: DataFrame) -> DataFrame:
+    """Mean sentiment and whole-period totals from per-month sums."""
     frame = (Window.unboundedPreceding, Window.unboundedFollowing)
     by_sub = Window.partitionBy("model", "subreddit", "ticker").orderBy("year", "month").rowsBetween(*frame)
     by_all = Window.partitionBy("model", "ticker").orderBy("subreddit", "year", "month").rowsBetween(*frame)
-    return monthly.select(
+    return partials.select(
         *SIGNAL_KEY,
         "mentions",
-        (F.col("_sentiment_sum") / F.col("mentions")).alias("sentiment"),
+        (F.col("sentiment_sum") / F.col("mentions")).alias("sentiment"),
         F.sum("mentions").over(by_sub).cast("long").alias("total_mentions_sub"),
-        F.sum("_sentiment_sum").over(by_sub).alias("total_sentiment_sub"),
+        F.sum("sentiment_sum").over(by_sub).alias("total_sentiment_sub"),
         F.sum("mentions").over(by_all).cast("long").alias("total_mentions_all"),
-        F.sum("_sentiment_sum").over(by_all).alias("total_sentiment_all"),
+        F.sum("sentiment_sum").over(by_all).alias("total_sentiment_all"),
     )
 
 
+def monthly_signals(mentions: DataFrame) -> DataFrame:
+    """Mentions and mean sentiment per (model, community, month, ticker), with totals.
+
+    ``mentions`` has ``model, subreddit, year, month, ticker, sentiment`` and an
+    optional ``weight`` (how many identical mention rows the row stands for).
+    ``total_*_sub`` span all months of the community and ticker,
+    ``total_*_all`` all communities and months of the ticker. No filtering.
+    The totals are windows over the aggregated rows, ordered so their sums
+    are repeatable.
+    """
+    return signals_from_partials(monthly_partials(mentions))
+
+
 def community_ticker_totals(mentions: DataFrame) -> DataFrame:
     """Whole-period mentions and summed sentiment per (model, community, ticker)."""
     weight = F.col("weight") if "weight" in mentions.columns else F.lit(1)

@@ -7,10 +7,7 @@ folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 
 from __future__ import annotations
 
-import os
-import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone import schemas
@@ -19,6 +16,7 @@ from tickertone.plans.common import clean_rows
 from tickertone.session import output_dir
 from tickertone.sources.files import read_comments_json, write_comments_json
 from tickertone.sources.tables import read_forum_comments
+from tickertone.streaming.tables import committed_versions, read_version, write_version
 
 
 def clean_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,30 +87,9 @@ def upsert_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_into_versioned_table(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the table at ``root`` and return the new version."""
-    current = latest_version(spark, root)
-    existing = spark.read.schema(schemas.FORUM_COMMENTS).parquet(current[1]) if current else None
-    version = current[0] + 1 if current else 0
-    target = os.path.join(root, f"version={version:06d}")
-    C.merge_latest(existing, batch.select(*schemas.FORUM_COMMENTS.fieldNames())).write.mode("overwrite").parquet(target)
-    return spark.read.schema(schemas.FORUM_COMMENTS).parquet(target)
-
-
-def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """Newest committed version folder under ``root``, found from the table's file list.
-
-    Only committed files are listed (a write that died leaves only hidden
-    temporary files), so a half-written version is never picked.
-    """
-    try:
-        files = spark.read.schema(schemas.FORUM_COMMENTS).parquet(root).inputFiles()
-    except AnalysisException:
-        return None
-    best = None
-    for name in files:
-        match = re.search(r"/version=(\d+)/", name)
-        if match:
-            number = int(match.group(1))
-            if best is None or number > best[0]:
-                best = (number, os.path.join(root, f"version={match.group(1)}"))
-    return best
+    """Merge ``batch`` into the keyed table at ``root`` as its next version and return it."""
+    versions = committed_versions(spark, root, schemas.FORUM_COMMENTS)
+    existing = read_version(spark, root, schemas.FORUM_COMMENTS)
+    version = versions[-1] + 1 if versions else 0
+    write_version(C.merge_latest(existing, batch.select(*schemas.FORUM_COMMENTS.fieldNames())), root, version)
+    return read_version(spark, root, schemas.FORUM_COMMENTS)
