@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.functions.partitioning import spread_if_narrow
 from tickertone.operators.comments import keep_clean
 from tickertone.operators.dictionary import DICTIONARY_MODEL, word_sets
 from tickertone.operators.records import rows_with_records, score_records
@@ -19,8 +20,8 @@ from tickertone.sources.tables import (
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean dump rows with every column (the record key included)."""
-    return keep_clean(read_forum_comments(spark, data_dir))
+    """Clean dump rows with every column (the record key included), spread over enough tasks."""
+    return spread_if_narrow(keep_clean(read_forum_comments(spark, data_dir)))
 
 
 def universe(spark: SparkSession, data_dir: str) -> DataFrame:

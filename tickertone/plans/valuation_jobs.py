@@ -17,7 +17,7 @@ from tickertone.operators.signals import TOP_K
 from tickertone.operators.weights import smoothed_weights
 from tickertone.plans import common
 from tickertone.plans.signal_jobs import write_picks_table, write_weights_table
-from tickertone.session import output_dir
+from tickertone.session import output_dir, shared_dir
 
 KEYS = ["model", "subreddit"]
 GROUP = ["model"]
@@ -93,7 +93,10 @@ def renormalized_missing_values_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def _curves(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    values = _valued(spark, data_dir, job)["values"]
+    # The curves read the daily values several times (dates, series, values):
+    # materialise them once in the shared checkpoint folder instead.
+    shared_dir(spark)
+    values = _valued(spark, data_dir, job)["values"].checkpoint(eager=True)
     return V.curves(values, _prices(spark, data_dir), "subreddit", GROUP)
 
 
