@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone import schemas
 from tickertone.operators import comments as C
 from tickertone.plans.common import clean_rows
-from tickertone.session import output_dir
+from tickertone.session import output_dir, source_output_dir
 from tickertone.sources.files import read_comments_json, write_comments_json
 from tickertone.sources.tables import read_forum_comments
 from tickertone.streaming.tables import committed_versions, read_version, write_version
@@ -78,11 +78,11 @@ def comments_json_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame
 def upsert_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the dump into a comment table keyed by id, the latest retrieval winning.
 
-    The table lives under the shared folder as numbered versions; each run
-    merges the dump into the newest complete version and writes the next one,
-    so a re-run (a replayed batch) leaves the rows unchanged.
+    The table lives under the shared folder (one per input) as numbered
+    versions; each run merges the dump into the newest complete version and
+    writes the next one, so a re-run (a replayed batch) leaves the rows unchanged.
     """
-    root = output_dir(spark, "upsert_comments")
+    root = source_output_dir(spark, "upsert_comments", data_dir)
     return merge_into_versioned_table(spark, root, read_forum_comments(spark, data_dir))
 
 

@@ -176,3 +176,50 @@ SELECT * EXCLUDE (rnk) FROM picks"""
 
 DICTIONARY_PORTFOLIO_WEIGHTS_SQL = _with(*_SIGNAL_CHAIN, _PICKS, _WEIGHTS) + """
 SELECT * FROM weights"""
+
+_REASON = """
+CASE WHEN NOT coalesce(subreddit IN ('stocks', 'wallstreetbets'), false) THEN 'community'
+     WHEN NOT coalesce(year = 2024 AND month BETWEEN 1 AND 6, false) THEN 'period'
+     WHEN body IS NULL THEN 'null_body'
+     WHEN body IN ('[deleted]', '[removed]') THEN 'deleted'
+     WHEN length(body) <= 10 THEN 'too_short' END"""
+
+QUARANTINE_COMMENTS_SQL = f"""
+SELECT comment_id, retrieved_on, reason FROM (
+  SELECT comment_id, retrieved_on, {_REASON} AS reason FROM forum_comments
+) WHERE reason IS NOT NULL"""
+
+CLEANING_AUDIT_SQL = f"""
+SELECT subreddit, coalesce({_REASON}, 'kept') AS reason, count(*) AS rows
+FROM forum_comments GROUP BY ALL"""
+
+SAMPLE_COMMENTS_HASH_SQL = _with(_CLEAN) + """
+SELECT comment_id, subreddit, body, created_utc, score, year, month FROM clean
+WHERE ('0x' || substr(md5(comment_id::VARCHAR || ':30'), 1, 8))::UBIGINT < 0.07 * 4294967296"""
+
+UPSERT_COMMENTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY retrieved_on DESC) AS rn FROM forum_comments
+) WHERE rn = 1"""
+
+CLEAN_PRICES_SQL = """
+SELECT DISTINCT ticker, trade_date, close FROM daily_prices WHERE close IS NOT NULL AND NOT isnan(close)"""
+
+LISTING_REJECTS_SQL = f"""
+SELECT exchange, symbol, CASE WHEN n IS NULL OR n = '' THEN NULL ELSE n END AS normalized,
+       CASE WHEN n IS NULL OR n = '' THEN 'blank'
+            WHEN n IN ({_EXCLUDED}) THEN 'excluded'
+            WHEN NOT regexp_full_match(n, '[A-Z]{{1,5}}') THEN 'unmatchable' END AS reason
+FROM (SELECT *, upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS n FROM symbol_listings)
+WHERE n IS NULL OR n = '' OR n IN ({_EXCLUDED}) OR NOT regexp_full_match(n, '[A-Z]{{1,5}}')"""
+
+BUSIEST_TICKERS_SQL = _with(_CLEAN, _UNIVERSE, _ROW_TICKERS) + """,
+counts AS (
+  SELECT c.subreddit, t.ticker, count(*) AS mentions FROM clean c JOIN row_tickers t ON c.rid = t.rid GROUP BY ALL
+),
+ranked AS (
+  SELECT subreddit, row_number() OVER (PARTITION BY subreddit ORDER BY mentions DESC, ticker)::INTEGER AS rank,
+         ticker, mentions, mentions / sum(mentions) OVER (PARTITION BY subreddit) AS share
+  FROM counts
+)
+SELECT * FROM ranked WHERE rank <= 10"""

@@ -7,6 +7,7 @@ storage every executor can reach, so a lost executor never loses written output.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -77,3 +78,13 @@ def output_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     if fresh:
         base = os.path.join(base, uuid.uuid4().hex)
     return base
+
+
+def source_output_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Folder for a job whose written state belongs to one input (a keyed table, a stream).
+
+    Runs over the same input share the folder, so they resume or merge idempotently;
+    runs over another input get their own.
+    """
+    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    return output_dir(spark, os.path.join(job, tag))

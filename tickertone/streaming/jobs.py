@@ -20,7 +20,6 @@ has arrived and stop, which is how a scheduled incremental run uses them.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +41,7 @@ from tickertone.operators.signals import (
 )
 from tickertone.operators.comments import creation_micros
 from tickertone.operators.tickers import symbol_universe
-from tickertone.session import output_dir
+from tickertone.session import source_output_dir
 from tickertone.sources.tables import read_symbol_listings, read_tone_words
 from tickertone.streaming.tables import read_version, write_version
 
@@ -74,8 +73,7 @@ def _run(writer, available_now: bool = True, processing_time: str | None = None)
 
 
 def _job_dir(spark: SparkSession, job: str, source: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return output_dir(spark, os.path.join(job, tag))
+    return source_output_dir(spark, job, source)
 
 
 def _dump_source(data_dir: str) -> str:
