@@ -121,8 +121,8 @@ def eligible_signals(signals: DataFrame, min_mentions: int = MIN_MENTIONS) -> Da
 
     Only the community totals are read: a month with one mention passes, as do
     a zero monthly sentiment and a negative overall total. The totals span the
-    whole period, so later months decide earlier months' eligibility (a
-    look-ahead kept on purpose, to reproduce the published signal tables).
+    whole period, so later months decide earlier months' eligibility: a
+    look-ahead that is part of the signal definition, kept on purpose.
     """
     return signals.where(
         (F.col("total_mentions_sub") >= min_mentions)
