@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators import valuation as V
-from tickertone.operators.signals import TOP_K
+from tickertone.operators.signals import TOP_K, eligible_signals, top_picks
 from tickertone.operators.weights import smoothed_weights
 from tickertone.plans import common
-from tickertone.plans.signal_jobs import write_picks_table, write_weights_table
+from tickertone.plans.signal_jobs import write_picks_table, write_signal_table, write_weights_table
 from tickertone.session import output_dir, shared_dir
 
 KEYS = ["model", "subreddit"]
@@ -25,7 +25,13 @@ COMMUNITIES = ("stocks", "wallstreetbets")
 
 
 def _weights(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    return write_weights_table(common.dictionary_weights(spark, data_dir), output_dir(spark, job), spark)
+    # Staged like the flagship: signals, picks and weights are each written and
+    # read back, so every window stage starts from a small materialised table.
+    folder = output_dir(spark, job)
+    eligible = eligible_signals(common.dictionary_signals(spark, data_dir))
+    signals = write_signal_table(eligible, folder, spark)
+    picks = write_picks_table(top_picks(signals), folder, spark)
+    return write_weights_table(smoothed_weights(picks), folder, spark)
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
