@@ -22,7 +22,7 @@ from tickertone.llm.text import pieces
 
 #: Distinct words handed to the tokenizer at once, and bytes of text that share one word table.
 WORDS_AT_ONCE = 20_000
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 
 
 @lru_cache(maxsize=2)

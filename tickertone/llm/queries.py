@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import bpe, decontamination, quality, toxicity, url_filter
+from tickertone.llm import bpe, decontamination, minhash, quality, toxicity, url_filter, vectors
 from tickertone.llm.staging import labelled_sample
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -94,3 +94,13 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         digest(F.array_join("items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count, group of near copies and whether it is kept, for every document."""
+    return minhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def vector_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, group of near copies and whether it is kept, for every vector."""
+    return vectors.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
