@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import bpe, decontamination, minhash, quality, toxicity, url_filter, vectors
+from tickertone.llm import bpe, context_tree, decontamination, minhash, quality, suffix_array, toxicity, url_filter, vectors
 from tickertone.llm.staging import labelled_sample
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -104,3 +104,15 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links, group of near copies and whether it is kept, for every vector."""
     return vectors.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a byte model and under word frequencies learnt from six of seven folds."""
+    return context_tree.score_texts(table(spark, data_dir, "documents"), fold("doc_id", 7) != 2)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that also start in an earlier one."""
+    return suffix_array.remove_repeated_bytes(table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", digest(F.col("kept")).alias("kept_sha256"),
+    )

@@ -23,3 +23,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, columns: list[str], rows
     """
     picked = labels.select(key, *columns).dropna().dropDuplicates([key]).orderBy(F.xxhash64(key), key).limit(rows)
     return docs.select(key, "text").join(F.broadcast(picked), key).dropDuplicates([key])
+
+
+def in_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 16 << 20) -> DataFrame:
+    """Add ``block``: a number that deals documents into groups of about ``size`` bytes, by a hash of the key and length."""
+    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return docs.withColumn("block", F.pmod(F.xxhash64(key, F.length(text)), F.lit(int(total // size) + 1)).cast("int"))
