@@ -52,7 +52,7 @@ def test_texts_link_as_by_comparing_all_pairs(spark, sf001, table, tile):
     sets = [shingles(t) for t in texts]
     linked = [(i, j) for i in range(len(texts)) for j in range(i) if sets[i] and 0.8 < len(sets[i]) / max(len(sets[j]), 1) < 1.2 and 100 * (both := len(sets[i] & sets[j])) >= 85 * (len(sets[i]) + len(sets[j]) - both)]
     group = groups_by_hand(range(len(texts)), linked)
-    found = minhash.near_duplicates(table(texts), tile).collect()
+    found = minhash.near_duplicates(table(texts), tile_shingles=tile).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 

@@ -1,10 +1,12 @@
 """Repeated passages against a search through all windows."""
 
+import re
+
 import numpy as np
 import pytest
 
 from tests.llm.conftest import ODD_TEXTS
-from tickertone.llm import suffix_array
+from tickertone.llm import fm_index, suffix_array
 
 
 @pytest.mark.parametrize("limit", [10, 1 << 30])
@@ -41,3 +43,32 @@ def test_bytes_are_cut_as_by_comparing_all_windows(spark, table):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
     assert len(found) == len(texts)
     assert suffix_array.remove_repeated_bytes(table([])).count() == 0
+
+
+def test_backward_search_finds_every_place():
+    rng = np.random.default_rng(6)
+    text = np.concatenate((rng.integers(1, 9, 3000), [0]))
+    index = fm_index.Index(text, fm_index.sorted_suffixes(text, 8))
+    ends = rng.integers(3, 3000, 200)
+    low, high = index.search(text, ends, 3)
+    windows = [tuple(text[i : i + 3]) for i in range(2998)]
+    assert (high - low).tolist() == [windows.count(tuple(text[e - 3 : e])) for e in ends]
+
+
+def test_words_are_cut_as_by_comparing_all_windows(spark, table):
+    rng = np.random.default_rng(9)  # invented words with shared passages
+    words = lambda n: [f"w{i}" for i in rng.integers(0, 40, n)]
+    shared = [words(n) for n in (15, 19, 20, 21, 40, 90)]
+    texts = [" ".join(words(rng.integers(0, 30)) + shared[rng.integers(0, 6)] + words(rng.integers(0, 9)) + shared[rng.integers(0, 6)][rng.integers(0, 8) :]) for _ in range(90)]
+    texts = [*ODD_TEXTS[:8], *texts, "a b " * 60, "a b\n" * 30, "long " * 3000, texts[0], texts[1] + " x " + texts[1], " " + texts[2] + "\n"]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        found, gone = re.findall(r"[^\x20\x09-\x0D]+", text or ""), set()
+        for s in range(len(found) - 19):
+            window = tuple(found[s : s + 20])
+            if window in seen:
+                gone |= set(range(s, s + 20))
+            seen.add(window)
+        expected[i] = (len(found), len(gone), " ".join(w for at, w in enumerate(found) if at not in gone))
+    found = fm_index.remove_repeated_words(table(texts)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected

@@ -130,6 +130,5 @@ def test_benchmark_passages_are_found_and_cut(spark, sf001, table):
     docs = table(texts)
     for row in decontamination.decontaminate(docs, benchmark).collect():
         assert (row.n_words, row.n_hit, row["items"]) == hits_by_hand(row.text, items), row.text[:200]
-    left = {r.doc_id: r.text for r in decontamination.without_benchmark(docs, benchmark, max_share=1.0).collect()}
-    assert left[len(texts) - 3] == ". two"
-    assert decontamination.without_benchmark(docs, benchmark).columns == docs.columns
+        if row.doc_id == len(texts) - 3:
+            assert row.cleaned == ". two"

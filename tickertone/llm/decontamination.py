@@ -211,8 +211,3 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, t
     kept = [f for f in docs.schema if f.name not in ADDED.names]
     return docs.select(*(f"`{f.name}`" for f in kept)).mapInArrow(run, T.StructType([*kept, *ADDED]))
 
-
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_share: float = 0.5, text: str = "text") -> DataFrame:
-    """Cut hit words from every text and drop texts of which more than ``max_share`` of the words are hit."""
-    found = decontaminate(docs, benchmark, window, text)
-    return found.where(F.col("n_hit") <= max_share * F.col("n_words")).select(*(F.col("cleaned").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns))

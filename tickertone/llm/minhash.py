@@ -4,8 +4,8 @@ A text is its set of word shingles. Forty minimum hashes make its signature, cut
 eight chunks of five. Two signatures that differ in at most 15 places differ in at
 most one place of some chunk (pigeonhole), so each chunk is entered into the index
 five times, each time without one place. Texts that meet anywhere in the index become
-one candidate cluster, in which links are then decided on the full shingle sets. At the
-least similarity that links texts, 0.85, a pair fails to meet with a chance below 1 in 1,000,000.
+one candidate cluster, in which links are then decided on the full shingle sets. At
+a similarity of 0.85 a pair fails to meet with a chance below 1 in 1,000,000, at 0.8 below 1 in 40,000.
 
 Texts with equal sets are one candidate. Inside a cluster, texts that link to a common
 centre need no comparison among each other; all other pairs are compared. Large clusters are
@@ -76,9 +76,9 @@ def mixed_low(h: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
-        h, bounds = shingle_sets(batch["text"])
+        h, bounds = shingle_sets(batch["text"], size)
         n = np.diff(bounds)
         keys, digest = signatures(h, bounds)
         some = pa.array(np.where(n > 0, np.cumsum(n > 0) - 1, -1), mask=n == 0)
@@ -131,24 +131,27 @@ def linked(h: np.ndarray, bounds: np.ndarray, percent: int = LEAST_PERCENT) -> n
     return roots(n, np.concatenate([*a, [0]]).astype(int), np.concatenate([*b, [0]]).astype(int))
 
 
-def _link(table: pa.Table) -> pa.Table:
+def _link(table: pa.Table, size: int, percent: int) -> pa.Table:
     """Links of the clusters or tiles in one group, as each text with the smallest it reaches."""
     table = table.sort_by([("cluster", "ascending"), ("doc_id", "ascending")])
     ids, cluster = table["doc_id"].to_numpy(), table["cluster"].to_numpy()
-    sets = [shingle_sets(piece["text"]) for piece in pieces(table.combine_chunks().to_batches())]
+    sets = [shingle_sets(piece["text"], size) for piece in pieces(table.combine_chunks().to_batches())]
     h = np.concatenate([s for s, _ in sets])
     bounds = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(b) for _, b in sets]))))
     out, edges = np.empty(len(ids), np.int64), np.flatnonzero(np.diff(cluster)) + 1
     for first, last in zip([0, *edges], [*edges, len(ids)], strict=True):
-        out[first:last] = first + linked(h[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
+        out[first:last] = first + linked(h[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first], percent)
     apart = out != np.arange(len(ids))
     return pa.table({"a": ids[apart], "b": ids[out[apart]]})
 
 
-def near_duplicates(docs: DataFrame, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): n_shingles, component_id and kept, true for the smallest id."""
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = LEAST_PERCENT, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): n_shingles, component_id and kept, true for the smallest id.
+
+    Texts link if they share at least ``percent`` of all distinct shingles of ``shingle`` words that either has.
+    """
     docs = docs.select("doc_id", "text")
-    signed = settled(docs.mapInArrow(_sign, "doc_id long, n_shingles long, d1 long, d2 long, keys array<long>"))
+    signed = settled(docs.mapInArrow(lambda batches: _sign(batches, shingle), "doc_id long, n_shingles long, d1 long, d2 long, keys array<long>"))
     apart = signed.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("d1", "d2").agg(F.min("doc_id").alias("first"))
     firsts = signed.join(apart, ["d1", "d2"]).where("doc_id = first").dropDuplicates(["d1", "d2"])
     index = firsts.select("doc_id", F.explode("keys").alias("key"))
@@ -165,7 +168,7 @@ def near_duplicates(docs: DataFrame, tile_shingles: int = TILE_SHINGLES) -> Data
         F.when(F.col("tiles").isNull(), F.pmod(F.xxhash64("component"), F.lit(int(groups) * 8))).otherwise(F.xxhash64("component", "tile")).alias("group"),
     )
     texts = docs.where("doc_id IS NOT NULL").join(dealt, "doc_id")
-    links = texts.groupBy("group").applyInArrow(_link, "a long, b long")
+    links = texts.groupBy("group").applyInArrow(lambda table: _link(table, shingle, percent), "a long, b long")
     found = connected(links).select(F.col("node").alias("first"), "component")
     whole = apart.join(found, "first", "left").select("d1", "d2", F.coalesce("component", "first").alias("component_id"))
     return signed.join(whole, ["d1", "d2"], "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

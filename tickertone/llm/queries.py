@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import bpe, context_tree, decontamination, minhash, quality, suffix_array, toxicity, url_filter, vectors
+from tickertone.llm import bpe, context_tree, decontamination, fm_index, minhash, quality, suffix_array, toxicity, url_filter, vectors
 from tickertone.llm.staging import labelled_sample
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -116,3 +116,10 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return suffix_array.remove_repeated_bytes(table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", digest(F.col("kept")).alias("kept_sha256"),
     )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without windows of 20 words that also start earlier."""
+    return fm_index.remove_repeated_words(table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", digest(F.col("kept")).alias("kept_sha256"),
+    )

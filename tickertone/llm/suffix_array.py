@@ -161,3 +161,20 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add n_bytes, n_removed, n_spans and ``kept``, the bytes left when strings that start in an earlier document are cut."""
     kind = Kind(as_bytes, window, 8, inside=False)
     return cut_repeats(docs, kind, lambda stretch, doc, place: earlier_windows(stretch, doc, place, window), _finish, ADDED)
+
+
+def _finish_text(symbols: Symbols, covered: np.ndarray) -> dict:
+    """Texts left when a character goes as soon as one of its bytes does."""
+    if len(covered):
+        first = np.flatnonzero((symbols.data & 0xC0) != 0x80)
+        covered = np.repeat(np.maximum.reduceat(covered, first), np.diff(np.append(first, len(covered))))
+    total = np.concatenate(([0], np.cumsum(covered)))[symbols.bounds]
+    left = pa.LargeStringArray.from_buffers(len(total) - 1, pa.py_buffer((symbols.bounds - total).astype(np.int64)), pa.py_buffer(symbols.data[~covered]))
+    return {"n_removed": np.diff(total), "cleaned": left.cast(pa.string())}
+
+
+def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Add n_removed (bytes) and ``cleaned``, the text without passages that start in an earlier document."""
+    kind = Kind(as_bytes, window, 8, inside=False)
+    added = T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("cleaned", T.StringType())])
+    return cut_repeats(docs, kind, lambda stretch, doc, place: earlier_windows(stretch, doc, place, window), _finish_text, added)

@@ -5,7 +5,7 @@ parts, stand in toxic texts than in others. A gated recurrent network reads each
 pools its states, and a text is as toxic as its worst window. Windows overlap by half and
 cover every word. All is trained in numpy on a bounded sample of labelled texts.
 
-Null and blank texts get one window without words. Repeated rows score alike; extra
+Null and blank texts score 0. Repeated rows score alike; extra
 columns pass through unchanged. Without both kinds of labels every score is the
 share of toxic texts in the sample.
 """
@@ -62,26 +62,24 @@ def slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return (found.hashes % np.uint64(SLOTS)).astype(np.int64), (packed * np.uint32(2654435761) >> np.uint32(14)).astype(np.int64), found.bounds, bounds
 
 
-def odds(slot: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """By slot, the log of how much more often toxic texts hold it, drawn to 0 where few texts do."""
+def odds(slot: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much more often toxic texts hold a slot, drawn to 0 where few texts do, as a log: by slot, and for each entry as if its own text were unseen."""
     pairs = np.unique(doc * SLOTS + slot)
-    counts = [np.bincount((pairs % SLOTS)[toxic[pairs // SLOTS] == k], minlength=SLOTS) for k in (0, 1)]
-    clean = counts[0] * toxic.sum() / max((toxic == 0).sum(), 1)
-    prior = np.clip(toxic.sum() / 100, 1, 6)
-    return np.log((counts[1] + prior) / (clean + prior)).astype(np.float32)
-
-
-def inputs(word_odds: np.ndarray, part_odds: np.ndarray, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Input numbers of each word (one row each and a last one of zeros), and where each text's words begin."""
-    word, part, bounds, part_bounds = slots(column)
-    x = np.zeros((len(word) + 1, INPUTS), np.float32)
-    if len(word):
-        of_part = part_odds[part]
-        x[:-1, 0] = word_odds[word]
+    clean, bad = (np.bincount((pairs % SLOTS)[toxic[pairs // SLOTS] == k], minlength=SLOTS) for k in (0, 1))
+    ratio, prior = toxic.sum() / max((toxic == 0).sum(), 1), np.clip(toxic.sum() / 100, 1, 6)
+    weigh = lambda bad, clean: np.log((bad + prior) / (clean * ratio + prior)).astype(np.float32)
+    return weigh(bad, clean), weigh(bad[slot] - toxic[doc], clean[slot] - (1 - toxic[doc]))
+
+
+def inputs(of_word: np.ndarray, of_part: np.ndarray, part_bounds: np.ndarray) -> np.ndarray:
+    """Input numbers of each word, one row each and a last one of zeros, from the odds of words and parts."""
+    x = np.zeros((len(of_word) + 1, INPUTS), np.float32)
+    if len(of_word):
+        x[:-1, 0] = of_word
         x[:-1, 1] = np.maximum.reduceat(of_part, part_bounds[:-1])
         x[:-1, 2] = np.add.reduceat(of_part, part_bounds[:-1]) / np.diff(part_bounds)
         x[:-1, 3] = 1
-    return x, bounds
+    return x
 
 
 def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,8 +190,9 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
         nothing = np.zeros(SLOTS, np.float32)
         return Model(nothing, nothing, {}, 0.0, float(np.log(share / (1 - share))))
     doc = owners(bounds)
-    word_odds, part_odds = odds(word, doc, toxic), odds(part, doc[owners(part_bounds)], toxic)
-    x, _ = inputs(word_odds, part_odds, texts)
+    word_odds, of_word = odds(word, doc, toxic)
+    part_odds, of_part = odds(part, doc[owners(part_bounds)], toxic)
+    x = inputs(of_word, of_part, part_bounds)
     at, of = windows(bounds)
     suspect = np.maximum(x[at, 0], x[at, 1]).max(1) + 1e-3 * x[at, 0].sum(1)
     ranked = np.lexsort((-suspect, of))
@@ -221,11 +220,11 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", score: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text, 2 << 20):
             model = shipped.value
+            word, part, bounds, part_bounds = slots(batch.column(text))
             logits = np.zeros(len(batch))
             if model.net:
-                x, bounds = inputs(model.word_odds, model.part_odds, batch.column(text))
-                logits = worst(model.net, x, bounds)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sigmoid(model.scale * logits.astype(np.float64) + model.shift))], names=[*batch.schema.names, score])
+                logits = worst(model.net, inputs(model.word_odds[word], model.part_odds[part], part_bounds), bounds)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.where(np.diff(bounds) > 0, sigmoid(model.scale * logits.astype(np.float64) + model.shift), 0.0))], names=[*batch.schema.names, score])
 
     kept = [f for f in docs.schema if f.name != score]
     return docs.select(*(f"`{f.name}`" for f in kept)).mapInArrow(run, T.StructType([*kept, T.StructField(score, T.DoubleType())]))
