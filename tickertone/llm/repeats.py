@@ -50,7 +50,10 @@ class Kind(NamedTuple):
 
 
 class Stretches(NamedTuple):
-    """Runs of window starts with one anchor: first and last start, hashes of anchor and content, document, position."""
+    """Runs of window starts with one anchor: first and last start, hashes of anchor (48 bits) and content, document, position.
+
+    Positions are 0 where they don't decide what is earlier.
+    """
 
     first: np.ndarray
     last: np.ndarray
@@ -104,7 +107,8 @@ def stretches(kind: Kind, s: Symbols, ids: pa.Array) -> Stretches:
     old[:-1] &= ~valid[1:] | (least[1:] != least[:-1])
     first, last = np.flatnonzero(new), np.flatnonzero(old)
     of = np.searchsorted(s.bounds, first, "right") - 1
-    return Stretches(first, last, anchor[least[first].astype(np.int64)], hashes.of(first, last + kind.window), ids.to_numpy(zero_copy_only=False)[of].astype(np.int64), first - s.bounds[of])
+    places = first - s.bounds[of] if kind.inside else np.zeros(len(first), np.int64)
+    return Stretches(first, last, anchor[least[first].astype(np.int64)] >> np.uint64(16), hashes.of(first, last + kind.window), ids.to_numpy(zero_copy_only=False)[of].astype(np.int64), places)
 
 
 def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,6 +135,7 @@ def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarr
     """
     kept = [f for f in docs.schema if f.name not in added.names and f.name != "block"]
     blocks = in_blocks(docs.select(*(f"`{f.name}`" for f in kept)), size=block_bytes)
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     everything = (1 << (kind.window - kind.anchor + 1)) - 1
 
     def ask(table: pa.Table) -> pa.Table:
@@ -152,7 +157,7 @@ def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarr
         some, _ = earliest(content, doc, place, kind.inside)
         number = texts["block"][0].as_py() if len(texts) else 0
         stored = pa.chunked_array(stored, pa.binary()).combine_chunks() if stored else pa.array([], pa.binary())
-        return pa.table({"block": pa.array(np.full(len(some), number), pa.int32()), "anchor": anchor[some], "content": content[some], "doc": doc[some], "place": place[some], "stretch": stored.take(pa.array(some))})
+        return pa.table({"block": pa.array(np.full(len(some), number), pa.int32()), "shard": pa.array(anchor[some] % shards, pa.int32()), "content": content[some], "doc": doc[some], "place": place[some], "stretch": stored.take(pa.array(some))})
 
     def decide(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -191,9 +196,8 @@ def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarr
     spread = Window.partitionBy("anchor")
     asked = blocks.groupBy("block").applyInArrow(ask, "block int, anchor long, n int")
     repeated = asked.withColumn("n", F.sum("n").over(spread)).where("n > 1").select("block", "anchor")
-    sent = blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(send, "block int, anchor long, content long, doc long, place long, stretch binary")
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    answers = sent.groupBy(F.pmod("anchor", F.lit(shards))).applyInArrow(decide, "block int, content long, again long")
+    sent = blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(send, "block int, shard int, content long, doc long, place long, stretch binary")
+    answers = sent.groupBy("shard").applyInArrow(decide, "block int, content long, again long")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, T.StructType([*kept, *added]))
 
 

@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 
 from tickertone.llm.repeats import Kind, Symbols, as_bytes, cut_repeats, spans
 
+#: Bytes in a window, and in its anchor: long enough to be rare outside of copies.
 WINDOW = 50
+ANCHOR = 16
 #: Suffixes that queues hold in memory together before they go on in files.
 IN_MEMORY = 32_000_000
 
@@ -159,7 +161,7 @@ def _finish(symbols: Symbols, covered: np.ndarray) -> dict:
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add n_bytes, n_removed, n_spans and ``kept``, the bytes left when strings that start in an earlier document are cut."""
-    kind = Kind(as_bytes, window, 8, inside=False)
+    kind = Kind(as_bytes, window, ANCHOR, inside=False)
     return cut_repeats(docs, kind, lambda stretch, doc, place: earlier_windows(stretch, doc, place, window), _finish, ADDED)
 
 
@@ -175,6 +177,6 @@ def _finish_text(symbols: Symbols, covered: np.ndarray) -> dict:
 
 def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add n_removed (bytes) and ``cleaned``, the text without passages that start in an earlier document."""
-    kind = Kind(as_bytes, window, 8, inside=False)
+    kind = Kind(as_bytes, window, ANCHOR, inside=False)
     added = T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("cleaned", T.StringType())])
     return cut_repeats(docs, kind, lambda stretch, doc, place: earlier_windows(stretch, doc, place, window), _finish_text, added)
