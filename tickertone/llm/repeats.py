@@ -127,6 +127,14 @@ def earliest(content: np.ndarray, doc: np.ndarray, place: np.ndarray, inside: bo
     return order[new], later
 
 
+def packed(columns: dict) -> bytes:
+    """Columns as one compressed value; what a block sends to a shard travels and waits in few bytes."""
+    table, sink = pa.table(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
 def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray], finish: Callable[[Symbols, np.ndarray], dict], added: T.StructType, block_bytes: int = 16 << 20) -> DataFrame:
     """Mark the symbols of every text that repeated windows cover, and add the columns ``finish`` makes of them.
 
@@ -157,17 +165,31 @@ def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarr
         some, _ = earliest(content, doc, place, kind.inside)
         number = texts["block"][0].as_py() if len(texts) else 0
         stored = pa.chunked_array(stored, pa.binary()).combine_chunks() if stored else pa.array([], pa.binary())
-        return pa.table({"block": pa.array(np.full(len(some), number), pa.int32()), "shard": pa.array(anchor[some] % shards, pa.int32()), "content": content[some], "doc": doc[some], "place": place[some], "stretch": stored.take(pa.array(some))})
+        shard = anchor[some] % shards
+        some, shard = some[np.argsort(shard, kind="stable")], np.sort(shard)
+        edges = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
+        parts = [some[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        return pa.table({
+            "block": pa.array([number] * len(parts), pa.int32()), "shard": pa.array(shard[edges[:-1]], pa.int32()),
+            "packed": pa.array([packed({"anchor": anchor[p], "content": content[p], "doc": doc[p], "place": place[p], "stretch": stored.take(pa.array(p))}) for p in parts], pa.binary()),
+        })
 
     def decide(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        content, doc, place = (table[c].to_numpy() for c in ("content", "doc", "place"))
+        parts = [pa.ipc.open_stream(p).read_all() for p in table["packed"].to_pylist()]
+        block = np.repeat(table["block"].to_numpy(), [len(p) for p in parts])
+        parts = pa.concat_tables(parts).combine_chunks()
+        anchor, content, doc, place = (parts[c].to_numpy() for c in ("anchor", "content", "doc", "place"))
         some, later = earliest(content, doc, place, kind.inside)
-        stretch = table["stretch"].combine_chunks() if isinstance(table["stretch"], pa.ChunkedArray) else table["stretch"]
-        found = index(stretch.take(pa.array(some)), doc[some], place[some])
+        found = np.zeros(len(some), np.int64)
+        # Windows are equal only under equal anchors, so a stretch that has its anchor for itself needs no search.
+        _, group, size = np.unique(anchor[some], return_inverse=True, return_counts=True)
+        rivals = np.flatnonzero(size[group] > 1)
+        if len(rivals):
+            stretch = pa.concat_arrays(parts["stretch"].chunks).take(pa.array(some[rivals]))
+            found[rivals] = index(stretch, doc[some[rivals]], place[some[rivals]])
         again = np.where(later, everything, found[np.searchsorted(content[some], content)])
         hit = np.flatnonzero(again)
-        return pa.table({"block": table["block"].take(pa.array(hit)), "content": content[hit], "again": again[hit]})
+        return pa.table({"block": block[hit], "content": content[hit], "again": again[hit]})
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         cuts = [(p, kind.read(p["text"])) for p in pieces(texts.to_batches())]
@@ -196,7 +218,7 @@ def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarr
     spread = Window.partitionBy("anchor")
     asked = blocks.groupBy("block").applyInArrow(ask, "block int, anchor long, n int")
     repeated = asked.withColumn("n", F.sum("n").over(spread)).where("n > 1").select("block", "anchor")
-    sent = blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(send, "block int, shard int, content long, doc long, place long, stretch binary")
+    sent = blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(send, "block int, shard int, packed binary")
     answers = sent.groupBy("shard").applyInArrow(decide, "block int, content long, again long")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, T.StructType([*kept, *added]))
 
