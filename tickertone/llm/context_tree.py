@@ -77,7 +77,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
         for batch in pieces(batches):
             for side, values in zip(found, counted(grams(batch["text"])[0]), strict=True):
                 side.append(values)
-            if sum(map(len, found[0])) > 4_000_000:
+            if sum(map(len, found[0])) > 3_000_000:
                 found = tuple([x] for x in counted(*map(np.concatenate, found)))
         gram, n = counted(*map(np.concatenate, found))
         for first in range(0, len(gram), 100_000):

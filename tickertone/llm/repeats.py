@@ -135,7 +135,7 @@ def packed(columns: dict) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray], finish: Callable[[Symbols, np.ndarray], dict], added: T.StructType, block_bytes: int = 16 << 20) -> DataFrame:
+def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray], finish: Callable[[Symbols, np.ndarray], dict], added: T.StructType, block_bytes: int = 12 << 20) -> DataFrame:
     """Mark the symbols of every text that repeated windows cover, and add the columns ``finish`` makes of them.
 
     ``index`` gets the distinct stretches of a shard with their documents and places and returns, as bits of a
@@ -192,8 +192,8 @@ def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarr
         return pa.table({"block": block[hit], "content": content[hit], "again": again[hit]})
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        cuts = [(p, kind.read(p["text"])) for p in pieces(texts.to_batches())]
-        found = [stretches(kind, s, p["doc_id"]) for p, s in cuts]
+        cuts = list(pieces(texts.to_batches()))
+        found = [stretches(kind, kind.read(p["text"]), p["doc_id"]) for p in cuts]
         content, doc, place = (np.concatenate([getattr(s, name) for s in found] or [np.zeros(0, np.int64)]) for name in ("content", "doc", "place"))
         _, later = earliest(content, doc, place, kind.inside)
         order = np.argsort(answers["content"].to_numpy())
@@ -203,7 +203,8 @@ def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarr
             at = np.searchsorted(known, content.view(np.int64)).clip(max=len(known) - 1)
             again = np.where(known[at] == content.view(np.int64), bits[at], 0)
         again, done, out = np.where(later, everything, again), 0, []
-        for (piece, symbols), s in zip(cuts, found, strict=True):
+        for piece, s in zip(cuts, found, strict=True):
+            symbols = kind.read(piece["text"])
             own = again[done : done + len(s.first)]
             done += len(s.first)
             change = np.zeros(len(symbols.values) + 1, np.int64)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in pieces of about this many bytes, which bounds a task's memory.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 #: A-Z to a-z; every other byte stays.
 LOWER = np.arange(256, dtype=np.uint8)
