@@ -67,25 +67,22 @@ def suffix_array(text: np.ndarray, depth: int, limit: int = IN_MEMORY) -> np.nda
     """Suffixes in order of their first ``depth`` letters, at least; the text must end with its only smallest letter."""
     n, letters = len(text), int(text.max()) + 1
     step = np.sign(np.diff(text.astype(np.int32)))
-    moving = np.flatnonzero(step)
-    rising = np.ones(n, bool)
-    rising[:-1] = step[moving[np.searchsorted(moving, np.arange(n - 1))]] > 0 if len(moving) else False
+    change = np.where(step != 0, np.arange(n - 1), n - 1)
+    change = np.minimum.accumulate(change[::-1])[::-1]
+    rising = np.append(np.append(step, 1)[change] > 0, True)
     seeds = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
     padded = np.concatenate((text, np.zeros(depth + 4, text.dtype))).astype(np.uint64)
     four = padded[:-3] << np.uint64(48) | padded[1:-2] << np.uint64(32) | padded[2:-1] << np.uint64(16) | padded[3:]
-    rank = np.argsort(four[seeds], kind="stable")
+    seeds = seeds[np.argsort(four[seeds])]
+    same = np.append(False, four[seeds[1:]] == four[seeds[:-1]])
     for level in range(4, depth, 4):
-        order = seeds[rank]
-        same = np.zeros(len(order), bool)
-        same[1:] = (order[1:] >= 0) & equal(four, order[1:], order[:-1], level)
-        tied = same.copy()
-        tied[:-1] |= same[1:]
-        some = np.flatnonzero(tied)
+        some = np.flatnonzero(same | np.append(same[1:], False))
         if not len(some):
             break
-        group = np.cumsum(~same)[some]
-        rank[some] = rank[some][np.lexsort((four[np.minimum(order[some] + level, len(four) - 1)], group))]
-    seeds = seeds[rank]
+        letters_there = four[np.minimum(seeds[some] + level, len(four) - 1)]
+        order = np.lexsort((letters_there, np.cumsum(~same)[some]))
+        seeds[some], letters_there = seeds[some][order], letters_there[order]
+        same[some[1:]] &= letters_there[1:] == letters_there[:-1]
 
     out = []
     starts, queues = Queues(letters, limit), Queues(letters, limit)
@@ -132,8 +129,8 @@ def earlier_windows(stretch: pa.Array, doc: np.ndarray, place: np.ndarray, windo
     joined[ends] = 1
     text = np.concatenate((joined, [0])).astype(np.uint16)
     order = suffix_array(text, window + 2)
-    owner = np.searchsorted(ends, order)
-    inside = owner < len(ends)
+    owner = np.append(np.repeat(np.arange(len(sizes)), sizes + 1), len(sizes))[order]
+    inside = owner < len(sizes)
     order, owner = order[inside], owner[inside]
     whole = ends[owner] - order >= window
     order, owner = order[whole], owner[whole]
