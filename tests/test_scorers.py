@@ -29,7 +29,7 @@ def test_valence_rules(spark):
     assert v[2].compound > base
     assert v[3].compound > base
     assert v[4].compound > base
-    assert (v[5].compound, v[5].pos, v[5].neg, v[5].neu) == (0.0, 0.0, 0.0, 0.0)
+    assert (v[5].compound, v[5].pos, v[5].neg, v[5].neu) == (0.0, 0.0, 0.0, 1.0)
     assert v[6].compound < 0
     assert v[7].compound > 0
     for r in v.values():

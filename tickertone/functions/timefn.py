@@ -11,16 +11,11 @@ EPOCH_TEXT_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
 MICROS_PER_DAY = 86_400_000_000
 
 
-def epoch_seconds(text: Column) -> Column:
-    """Epoch seconds from text such as '1706745600' or '1706745600.0'; null if unparsable."""
-    return F.when(text.rlike(EPOCH_TEXT_PATTERN), text.cast("double"))
-
-
 def epoch_micros_from_text(text: Column) -> Column:
     """Epoch microseconds (bigint) from epoch-seconds text; null if unparsable."""
     return F.when(
         text.rlike(EPOCH_TEXT_PATTERN),
-        (text.cast("decimal(38,6)") * F.lit(1_000_000)).cast("bigint"),
+        (text.try_cast("decimal(38,6)") * F.lit(1_000_000)).try_cast("bigint"),
     )
 
 
@@ -33,9 +28,3 @@ def ntz_epoch_micros(ts: Column) -> Column:
     """Epoch microseconds of a TIMESTAMP_NTZ value read as UTC wall time."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MICROSECOND", epoch, ts)
-
-
-def micros_to_ntz(micros: Column) -> Column:
-    """TIMESTAMP_NTZ (UTC wall time) of an epoch-microsecond value."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", micros, epoch)

@@ -36,7 +36,7 @@ NEGATORS = ("no", "not", "never", "n't")
 #: Part of speech of the modifiers.
 MODIFIER_POS = "RB"
 
-_TOKEN_PATTERN = r"[\p{L}']+|!"
+_TOKEN_PATTERN = r"[\p{L}']+|!+"
 
 
 def polarity_lexicon(words: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def polarity_records(clean: DataFrame, words: DataFrame) -> DataFrame:
     items = F.transform(F.col("_t"), lambda w, i: F.struct(
         w.alias("w"),
         F.get(F.col("_t"), i - 1).alias("p1"), F.get(F.col("_t"), i - 2).alias("p2"),
-        F.get(F.col("_t"), i + 1).alias("n1"), F.get(F.col("_t"), i + 2).alias("n2"), F.get(F.col("_t"), i + 3).alias("n3"),
+        F.get(F.col("_t"), i + 1).alias("n1"),
     ))
     exploded = rows.select(*RECORD_GROUP, F.posexplode_outer(items).alias("position", "t"))
     lex = broadcast_if_small(polarity_lexicon(words))
@@ -82,16 +82,12 @@ def polarity_records(clean: DataFrame, words: DataFrame) -> DataFrame:
         F.coalesce(_negator(F.col("t.p1")), F.lit(False)))
     intensity = F.when(negated, F.lit(1.0) / F.col("_p1i")).otherwise(F.col("_p1i"))
     base = F.when(after_modifier, _clamp(F.col("polarity") * intensity)).otherwise(F.col("polarity"))
-    bangs = (F.when(F.col("t.n1") == "!", 1).otherwise(0)
-             + F.when((F.col("t.n1") == "!") & (F.col("t.n2") == "!"), 1).otherwise(0)
-             + F.when((F.col("t.n1") == "!") & (F.col("t.n2") == "!") & (F.col("t.n3") == "!"), 1).otherwise(0))
+    bangs = F.when(F.startswith(F.col("t.n1"), F.lit("!")), F.length("t.n1")).otherwise(0)
     scored = joined.select(
         *RECORD_GROUP, first_piece.alias("_first"), ends_phrase.alias("_ends"),
         base.alias("_base"), bangs.alias("_bangs"), negated.alias("_negated"),
     )
-    boosted = F.col("_base")
-    for k in (1, 2, 3):
-        boosted = F.when(F.col("_bangs") >= k, _clamp(boosted * F.lit(EXCLAMATION))).otherwise(boosted)
+    boosted = _clamp(F.col("_base") * F.pow(F.lit(EXCLAMATION), F.least("_bangs", F.lit(100))))
     phrase = F.when(F.col("_negated"), boosted * F.lit(NEGATION)).otherwise(boosted)
     per_token = scored.select(*RECORD_GROUP, "_first", F.when(F.col("_ends"), phrase).alias("_phrase"))
     agg = per_token.groupBy(*RECORD_GROUP).agg(

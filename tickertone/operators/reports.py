@@ -125,20 +125,17 @@ def model_pick_agreement(weights: DataFrame) -> DataFrame:
     the overlap of their weight percentages (sum over tickers of the smaller
     of the two, 100 when identical).
     """
-    a = weights.select("subreddit", "year", "month", "ticker",
-                       F.col("model").alias("model_a"), F.col("weight_pct").alias("pct_a"))
-    b = weights.select("subreddit", "year", "month", "ticker",
-                       F.col("model").alias("model_b"), F.col("weight_pct").alias("pct_b"))
-    models = weights.select("subreddit", "year", "month", "model").distinct()
+    month = ["subreddit", "year", "month"]
+    models = weights.select(*month, "model").distinct()
     pairs = (
         models.withColumnRenamed("model", "model_a")
-        .join(models.withColumnRenamed("model", "model_b"), ["subreddit", "year", "month"])
+        .join(models.withColumnRenamed("model", "model_b"), month)
         .where(F.col("model_a") < F.col("model_b"))
     )
-    both = (
-        pairs.join(a, ["subreddit", "year", "month", "model_a"])
-        .join(b, ["subreddit", "year", "month", "model_b", "ticker"], "full_outer")
-    )
+    side = lambda k: pairs.join(
+        weights.select(*month, F.col("model").alias(f"model_{k}"), "ticker", F.col("weight_pct").alias(f"pct_{k}")), [*month, f"model_{k}"])
+    key = [*month, "model_a", "model_b", "ticker"]
+    both = side("a").select(*key, "pct_a").join(side("b").select(*key, "pct_b"), key, "full_outer")
     return both.groupBy("subreddit", "year", "month", "model_a", "model_b").agg(
         F.count_if(F.col("pct_a").isNotNull() & F.col("pct_b").isNotNull()).alias("shared"),
         F.count(F.lit(1)).alias("_either"),

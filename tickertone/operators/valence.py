@@ -173,7 +173,7 @@ def valence_records(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
     return agg.select(
         *RECORD_GROUP, "copies",
         F.when(has_score, F.round(F.abs(neg_mass2 / mass), 3)).otherwise(F.lit(0.0)).alias("neg"),
-        F.when(has_score, F.round(F.abs(neutral / mass), 3)).otherwise(F.lit(0.0)).alias("neu"),
+        F.when(has_score, F.round(F.abs(neutral / mass), 3)).when(F.col("n_tokens") > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("neu"),
         F.when(has_score, F.round(F.abs(pos_mass2 / mass), 3)).otherwise(F.lit(0.0)).alias("pos"),
         F.when(has_score, compound).otherwise(F.lit(0.0)).alias("compound"),
     )

@@ -281,6 +281,7 @@ def curves(
     series_key: str = "subreddit",
     group: Sequence[str] = ("model",),
     benchmarks: Sequence[str] = BENCHMARKS,
+    portfolios: Sequence[str] = (),
 ) -> DataFrame:
     """Portfolio and benchmark values on the portfolios' aligned dates, rebased to 1.
 
@@ -288,14 +289,15 @@ def curves(
     ``group`` (e.g. a model). Every series gets every aligned date: a portfolio
     its value, a benchmark its close, null where absent (no filling).
     ``growth`` is the value over the series' value on the earliest aligned
-    date, null when either is null. Unlike the portfolios, benchmarks keep the
+    date, null when either is null. A portfolio named in ``portfolios`` appears even
+    if it has no value at all. Unlike the portfolios, benchmarks keep the
     move between months.
     """
     group = _require_group(group)
     dates = values.select(*group, "date").distinct()
     portfolio_series = values.select(*group, F.col(series_key).alias("series")).distinct()
-    bench_series = dates.select(*group).distinct().withColumn("series", F.explode(_benchmark_array(benchmarks)))
-    spine = portfolio_series.unionByName(bench_series).join(dates, group)
+    named = dates.select(*group).distinct().withColumn("series", F.explode(_benchmark_array([*benchmarks, *portfolios])))
+    spine = portfolio_series.unionByName(named).distinct().join(dates, group)
     bench_values = (
         prices.where(F.col("ticker").isin(list(benchmarks)))
         .select(F.col("ticker").alias("series"), F.col("trade_date").alias("date"), F.col("close").alias("value"))

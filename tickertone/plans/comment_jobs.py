@@ -70,7 +70,7 @@ def extract_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comments_json_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean comments written as gzip JSON lines into a new folder and read back."""
-    out = output_dir(spark, "comments_json_roundtrip", fresh=True)
+    out = output_dir(spark, "comments_json_roundtrip")
     write_comments_json(C.clean_comments(read_forum_comments(spark, data_dir)), out)
     return read_comments_json(spark, out, schemas.CLEAN_COMMENTS)
 

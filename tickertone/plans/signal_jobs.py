@@ -165,7 +165,7 @@ def flagship_weights_from_raw_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def stage_tables_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals, picks and weights written as CSV per model into a new folder and read back."""
-    folder = output_dir(spark, "stage_tables_roundtrip", fresh=True)
+    folder = output_dir(spark, "stage_tables_roundtrip")
     eligible = S.eligible_signals(common.dictionary_signals(spark, data_dir))
     signals = write_signal_table(eligible, folder, spark)
     picks = write_picks_table(S.top_picks(signals), folder, spark)

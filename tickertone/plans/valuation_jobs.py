@@ -103,7 +103,7 @@ def _curves(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     # materialise them once in the shared checkpoint folder instead.
     shared_dir(spark)
     values = _valued(spark, data_dir, job)["values"].checkpoint(eager=True)
-    return V.curves(values, _prices(spark, data_dir), "subreddit", GROUP)
+    return V.curves(values, _prices(spark, data_dir), "subreddit", GROUP, portfolios=COMMUNITIES)
 
 
 def dictionary_portfolio_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:

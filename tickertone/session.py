@@ -60,7 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
-        return current.rstrip("/")
+        # Spark adds a random folder for each session; state must outlive it.
+        return os.path.dirname(current.rstrip("/"))
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
     folder = tempfile.mkdtemp(prefix="tickertone-")
@@ -68,16 +69,9 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def output_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """Folder for one job's written tables under the shared folder.
-
-    The same job writes to the same folder each run, replacing its earlier
-    output; ``fresh`` gives a new, never-used folder instead.
-    """
-    base = os.path.join(shared_dir(spark), "tickertone", job)
-    if fresh:
-        base = os.path.join(base, uuid.uuid4().hex)
-    return base
+def output_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for the tables that one run of a job writes, so earlier results stay readable."""
+    return os.path.join(shared_dir(spark), "tickertone", job, uuid.uuid4().hex)
 
 
 def source_output_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -86,5 +80,5 @@ def source_output_dir(spark: SparkSession, job: str, source: str) -> str:
     Runs over the same input share the folder, so they resume or merge idempotently;
     runs over another input get their own.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return output_dir(spark, os.path.join(job, tag))
+    place = source if "://" in source else os.path.abspath(source)
+    return os.path.join(shared_dir(spark), "tickertone", job, hashlib.sha1(place.encode()).hexdigest()[:12])

@@ -11,8 +11,8 @@ stopped at any point resumes where it left off:
   monthly signals and the keyed merge run on each micro-batch with
   ``foreachBatch``; each batch's output is written under its batch id
   (overwriting), so a replayed batch replaces, never doubles, its output;
-* daily ticker counts are a native stateful aggregation on creation time with
-  a three-day watermark.
+* daily ticker counts of each micro-batch are added to a keyed table; a comment
+  counts by its own delay, so no odd creation time can hide another comment.
 
 The registered jobs run with ``availableNow``: they process everything that
 has arrived and stop, which is how a scheduled incremental run uses them.
@@ -49,7 +49,7 @@ from tickertone.streaming.tables import read_version, write_version
 _PARTIALS_SCHEMA = "model string, subreddit string, year int, month int, ticker string, mentions bigint, sentiment_sum double"
 
 
-def comment_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def comment_stream(spark: SparkSession, source: str, files_per_batch: int = 1000) -> DataFrame:
     """The comment dump as a stream of Parquet files, with the declared schema.
 
     ``source`` is a folder or a glob of Parquet files; files are taken oldest
@@ -83,7 +83,7 @@ def _dump_source(data_dir: str) -> str:
 # ------------------------------------------------------------ clean comments
 
 def start_clean_comments(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         files_per_batch: int = 1, available_now: bool = True) -> None:
+                         files_per_batch: int = 1000, available_now: bool = True) -> None:
     """Append the clean comments of arriving dump files to a table partitioned by year and month."""
     clean = keep_clean(comment_stream(spark, source, files_per_batch)).select(*CLEAN_COLUMNS)
     writer = (
@@ -128,7 +128,7 @@ def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def start_ticker_mentions(spark: SparkSession, source: str, data_dir: str, out: str, checkpoint: str,
-                          files_per_batch: int = 1, available_now: bool = True) -> None:
+                          files_per_batch: int = 1000, available_now: bool = True) -> None:
     """Turn arriving comments into scored mention rows, one output folder per micro-batch."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         universe, words = _lookups(batch.sparkSession, data_dir)
@@ -155,7 +155,7 @@ def stream_ticker_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------- monthly signals
 
 def start_monthly_signals(spark: SparkSession, source: str, data_dir: str, state: str, checkpoint: str,
-                          files_per_batch: int = 1, available_now: bool = True) -> None:
+                          files_per_batch: int = 1000, available_now: bool = True) -> None:
     """Keep per-month mention counts and sentiment sums up to date as comments arrive.
 
     Each micro-batch's sums are added to the newest state version and written
@@ -193,46 +193,40 @@ def stream_monthly_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ daily ticker counts
 
-def daily_ticker_counts(stream: DataFrame, universe: DataFrame, late_after_days: float = 3.0) -> DataFrame:
+def daily_ticker_counts(comments: DataFrame, universe: DataFrame, late_after_days: float = 3.0) -> DataFrame:
     """Mentions per (creation day, community, ticker), counting comments that arrive in time.
 
     A stateless explode of each clean comment's distinct ticker candidates and a
     stream-static join to the universe give (comment, ticker) rows; rows
-    retrieved more than ``late_after_days`` after creation are dropped; a
-    watermark of the same length on creation time bounds the aggregation state.
+    retrieved more than ``late_after_days`` after creation are dropped, each by its own
+    delay. ``comments`` is one micro-batch; counts of batches add up, so no state is kept.
     """
     created_micros = creation_micros(F.col("created_utc"))
-    rows = keep_clean(stream).select(
-        "subreddit", "retrieved_on",
-        F.timestamp_micros(created_micros).alias("created"),
+    rows = keep_clean(comments).select(
+        "subreddit", utc_date_from_micros(created_micros).alias("day"),
         (ntz_epoch_micros(F.col("retrieved_on")) - created_micros).alias("_delay"),
         F.explode(F.array_distinct(ticker_candidates(F.col("body")))).alias("ticker"),
     )
-    in_time = rows.where(F.col("created").isNotNull() & (F.col("_delay") <= F.lit(int(late_after_days * MICROS_PER_DAY))))
+    in_time = rows.where((F.col("_delay") <= F.lit(int(late_after_days * MICROS_PER_DAY))))
     listed = in_time.join(universe, in_time.ticker == universe.symbol, "left_semi")
-    return (
-        listed.withWatermark("created", f"{int(late_after_days * 24)} hours")
-        .groupBy(F.window("created", "1 day").alias("w"), "subreddit", "ticker")
-        .agg(F.count(F.lit(1)).alias("mentions"))
-        .select(utc_date_from_micros(F.unix_micros(F.col("w.start"))).alias("day"), "subreddit", "ticker", "mentions")
-    )
+    return listed.groupBy("day", "subreddit", "ticker").agg(F.count(F.lit(1)).alias("mentions"))
 
 
 def start_daily_ticker_counts(spark: SparkSession, source: str, data_dir: str, table: str, checkpoint: str,
-                              files_per_batch: int = 1, available_now: bool = True) -> None:
-    """Upsert updated daily counts into a keyed table after every micro-batch."""
+                              files_per_batch: int = 1000, available_now: bool = True) -> None:
+    """Add the counts of every micro-batch to a keyed table; a replayed batch writes the same version again."""
     universe = broadcast_if_small(symbol_universe(read_symbol_listings(spark, data_dir)))
-    counts = daily_ticker_counts(comment_stream(spark, source, files_per_batch), universe)
     schema = "day date, subreddit string, ticker string, mentions bigint"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        counts = daily_ticker_counts(batch, universe)
         previous = read_version(session, table, _schema(session, schema), before=batch_id)
         if previous is not None:
-            batch = previous.join(batch, ["day", "subreddit", "ticker"], "left_anti").unionByName(batch)
-        write_version(batch, table, batch_id)
+            counts = previous.unionByName(counts).groupBy("day", "subreddit", "ticker").agg(F.sum("mentions").alias("mentions"))
+        write_version(counts, table, batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = comment_stream(spark, source, files_per_batch).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     _run(writer, available_now)
 
 
@@ -249,7 +243,7 @@ def stream_daily_ticker_counts_job(spark: SparkSession, data_dir: str) -> DataFr
 # ------------------------------------------------------------ keyed merging
 
 def start_upsert_comments(spark: SparkSession, source: str, table: str, checkpoint: str,
-                          files_per_batch: int = 1, available_now: bool = True) -> None:
+                          files_per_batch: int = 1000, available_now: bool = True) -> None:
     """Merge each micro-batch into a table keyed by comment id, the latest retrieval winning."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

@@ -3,8 +3,8 @@
 A merge writes the whole merged table as a new numbered version folder
 (``version=<n>``). Streaming merges number versions by micro-batch id, so a
 replayed batch rewrites the same version from the same inputs and nothing is
-applied twice. Only committed files are ever listed, so a version whose write
-died is invisible.
+applied twice. A version counts once its ``_SUCCESS`` file is there, so one whose
+write died is invisible.
 """
 
 from __future__ import annotations
@@ -12,29 +12,30 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"/version=(\d+)/")
+_VERSION = re.compile(r"version=(\d+)")
 
 
 def version_path(root: str, version: int) -> str:
     return os.path.join(root, f"version={version:012d}")
 
 
-def committed_versions(spark: SparkSession, root: str, schema: StructType) -> list[int]:
-    """Version numbers under ``root`` that hold committed files, ascending."""
-    try:
-        files = spark.read.schema(schema).parquet(root).inputFiles()
-    except AnalysisException:
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write ended, ascending."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(root)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(folder):
         return []
-    return sorted({int(m.group(1)) for m in (_VERSION.search(f) for f in files) if m})
+    found = ((_VERSION.fullmatch(s.getPath().getName()), s.getPath()) for s in store.listStatus(folder))
+    return sorted(int(m.group(1)) for m, path in found if m and store.exists(hadoop.Path(path, "_SUCCESS")))
 
 
 def read_version(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame | None:
     """The newest committed version (older than ``before`` if given), or None."""
-    versions = [v for v in committed_versions(spark, root, schema) if before is None or v < before]
+    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
     if not versions:
         return None
     return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
