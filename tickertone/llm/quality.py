@@ -54,7 +54,9 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 def fit(texts: pa.Array, grades: np.ndarray, steps: int = STEPS) -> Model:
     """Weights and thresholds for grades 0, 1, ... by full-batch gradient descent with momentum and scaling (Adam)."""
     top = int(grades.max()) if len(grades) else 1
-    slots, bounds = features(texts)
+    found = [features(piece["text"]) for piece in pieces([pa.RecordBatch.from_pydict({"text": texts})])]
+    slots = np.concatenate([np.zeros(0, np.int64), *(f for f, _ in found)])
+    bounds = np.concatenate(([0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(b) for _, b in found)]))))
     counted, n = np.unique(owners(bounds) * SLOTS + slots, return_counts=True)
     doc, slot = counted // SLOTS, counted % SLOTS
     used, slot = np.unique(slot, return_inverse=True)

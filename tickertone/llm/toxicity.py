@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tickertone.llm.text import LOWER, SPACED, owners, pieces, utf8, words
 
 #: Labelled texts to fit on, at most; words in a window and from one window to the next.
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 6_000
 WINDOW = 32
 STRIDE = 16
 
@@ -62,13 +62,16 @@ def slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return (found.hashes % np.uint64(SLOTS)).astype(np.int64), (packed * np.uint32(2654435761) >> np.uint32(14)).astype(np.int64), found.bounds, bounds
 
 
-def odds(slot: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How much more often toxic texts hold a slot, drawn to 0 where few texts do, as a log: by slot, and for each entry as if its own text were unseen."""
+def tally(slot: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How many clean and how many toxic texts hold each slot."""
     pairs = np.unique(doc * SLOTS + slot)
-    clean, bad = (np.bincount((pairs % SLOTS)[toxic[pairs // SLOTS] == k], minlength=SLOTS) for k in (0, 1))
+    return np.stack([np.bincount((pairs % SLOTS)[toxic[pairs // SLOTS] == k], minlength=SLOTS) for k in (0, 1)])
+
+
+def odds(clean: np.ndarray, bad: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How much more often toxic texts hold something, as a log, drawn to 0 where few texts do."""
     ratio, prior = toxic.sum() / max((toxic == 0).sum(), 1), np.clip(toxic.sum() / 100, 1, 6)
-    weigh = lambda bad, clean: np.log((bad + prior) / (clean * ratio + prior)).astype(np.float32)
-    return weigh(bad, clean), weigh(bad[slot] - toxic[doc], clean[slot] - (1 - toxic[doc]))
+    return np.log((bad + prior) / (clean * ratio + prior)).astype(np.float32)
 
 
 def inputs(of_word: np.ndarray, of_part: np.ndarray, part_bounds: np.ndarray) -> np.ndarray:
@@ -89,7 +92,7 @@ def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     doc = np.repeat(np.arange(len(n)), many)
     first = (np.arange(len(doc)) - np.repeat(np.cumsum(many) - many, many)) * STRIDE
     at = first[:, None] + np.arange(WINDOW)
-    return np.where(at < n[doc, None], at + bounds[doc, None], -1), doc
+    return np.where(at < n[doc, None], at + bounds[doc, None], -1).astype(np.int32), doc
 
 
 def forward(net: dict[str, np.ndarray], x: np.ndarray, at: np.ndarray, keep: bool = False) -> tuple[np.ndarray, dict]:
@@ -184,15 +187,26 @@ def worst(net: dict[str, np.ndarray], x: np.ndarray, bounds: np.ndarray, size: i
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     """Word and part odds, then the network on each text's most suspect windows and others, then the scale of scores."""
-    word, part, bounds, part_bounds = slots(texts)
     if len(set(toxic.tolist())) < 2:
         share = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3)
         nothing = np.zeros(SLOTS, np.float32)
         return Model(nothing, nothing, {}, 0.0, float(np.log(share / (1 - share))))
-    doc = owners(bounds)
-    word_odds, of_word = odds(word, doc, toxic)
-    part_odds, of_part = odds(part, doc[owners(part_bounds)], toxic)
-    x = inputs(of_word, of_part, part_bounds)
+    parts = list(pieces([pa.RecordBatch.from_pydict({"text": texts, "toxic": toxic})]))
+    counts = np.zeros((2, 2, SLOTS), np.int64)
+    for piece in parts:
+        word, part, bounds, part_bounds = slots(piece["text"])
+        doc, own = owners(bounds), piece["toxic"].to_numpy()
+        counts += tally(word, doc, own), tally(part, doc[owners(part_bounds)], own)
+    rows, many = [], []
+    for piece in parts:  # each text's own words count as if it were unseen
+        word, part, bounds, part_bounds = slots(piece["text"])
+        own = piece["toxic"].to_numpy()[owners(bounds)]
+        unseen = lambda k, slot, own: odds(counts[k, 0, slot] - (1 - own), counts[k, 1, slot] - own, toxic)
+        rows.append(inputs(unseen(0, word, own), unseen(1, part, own[owners(part_bounds)]), part_bounds)[:-1])
+        many.append(np.diff(bounds))
+    x = np.concatenate([*rows, np.zeros((1, INPUTS), np.float32)])
+    bounds = np.concatenate(([0], np.cumsum(np.concatenate(many))))
+    word_odds, part_odds = (odds(*c, toxic) for c in counts)
     at, of = windows(bounds)
     suspect = np.maximum(x[at, 0], x[at, 1]).max(1) + 1e-3 * x[at, 0].sum(1)
     ranked = np.lexsort((-suspect, of))
