@@ -20,9 +20,12 @@ from pyspark.sql import types as T
 
 from tickertone.llm.text import pieces
 
+#: Texts decoded at once.
+TEXTS_AT_ONCE = 500
+
 #: Distinct words handed to the tokenizer at once, and bytes of text that share one word table.
-WORDS_AT_ONCE = 20_000
-BLOCK_BYTES = 16 << 20
+WORDS_AT_ONCE = 5_000
+BLOCK_BYTES = 4 << 20
 
 
 @lru_cache(maxsize=2)
@@ -93,7 +96,7 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", decoded: str = "de
     shipped = _shipped(docs, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(first, TEXTS_AT_ONCE) for b in batches for first in range(0, len(b), TEXTS_AT_ONCE)):
             lists = batch.column(ids)
             found = _pieces(shipped.value).take(lists.flatten())
             bounds = np.concatenate(([0], pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).cumsum())).astype(np.int32)
