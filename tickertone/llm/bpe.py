@@ -25,7 +25,7 @@ TEXTS_AT_ONCE = 500
 
 #: Distinct words handed to the tokenizer at once, and bytes of text that share one word table.
 WORDS_AT_ONCE = 5_000
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 12 << 20
 
 
 @lru_cache(maxsize=2)
