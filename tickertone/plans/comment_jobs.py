@@ -7,7 +7,6 @@ folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone import schemas
@@ -88,7 +87,7 @@ def upsert_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_into_versioned_table(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into the keyed table at ``root`` as its next version and return it."""
-    versions = committed_versions(spark, root, schemas.FORUM_COMMENTS)
+    versions = committed_versions(spark, root)
     existing = read_version(spark, root, schemas.FORUM_COMMENTS)
     version = versions[-1] + 1 if versions else 0
     write_version(C.merge_latest(existing, batch.select(*schemas.FORUM_COMMENTS.fieldNames())), root, version)
