@@ -70,7 +70,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """All documents with their token ids and the text decoded from them."""
     del spark, data_dir
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
-    return bpe.decode(bpe.encode(docs, path), path)
+    return bpe.encode_and_decode(docs, path)
 
 
 STAGES = [

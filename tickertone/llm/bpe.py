@@ -9,7 +9,8 @@ blank text gives an empty list of ids and decodes to an empty text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,13 +26,17 @@ TEXTS_AT_ONCE = 500
 
 #: Distinct words handed to the tokenizer at once, and bytes of text that share one word table.
 WORDS_AT_ONCE = 5_000
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str):
     from tokenizers import Tokenizer
 
+    # Spark already gives every core a task; threads of the tokenizer would only compete with them.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     found = Tokenizer.from_str(definition)
     found.no_truncation()
     found.no_padding()
@@ -69,16 +74,8 @@ def _with(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, name])
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add the token ids of each whole text, as the tokenizer in the file ``tokenizer`` gives them.
-
-    Fits tokenizers that never join letters across ASCII white space, so that the ids
-    of a text are those of its white-space separated parts, one after the other.
-    """
-
-    shipped = _shipped(docs, tokenizer)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoder(shipped, text: str, ids: str) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
         for batch in pieces(batches, text, BLOCK_BYTES):
             parts = pc.ascii_split_whitespace(pc.fill_null(batch.column(text), ""))
             table = parts.flatten().dictionary_encode()
@@ -86,21 +83,41 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
             bounds = found.offsets.to_numpy()[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
             yield _with(batch, ids, pa.ListArray.from_arrays(pa.array(bounds), found.values))
 
-    kept = [f for f in docs.schema if f.name != ids]
-    return docs.select(*(f"`{f.name}`" for f in kept)).mapInArrow(run, T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
-
-
-def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """Add the text of each id list: its pieces, joined by a space as a tokenizer without a decoder joins them."""
+    return run
 
-    shipped = _shipped(docs, tokenizer)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoder(shipped, ids: str, decoded: str) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
         for batch in (b.slice(first, TEXTS_AT_ONCE) for b in batches for first in range(0, len(b), TEXTS_AT_ONCE)):
             lists = batch.column(ids)
             found = _pieces(shipped.value).take(lists.flatten())
             bounds = np.concatenate(([0], pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).cumsum())).astype(np.int32)
             yield _with(batch, decoded, pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), found), " "))
 
-    kept = [f for f in docs.schema if f.name != decoded]
-    return docs.select(*(f"`{f.name}`" for f in kept)).mapInArrow(run, T.StructType([*kept, T.StructField(decoded, T.StringType())]))
+    return run
+
+
+def _adding(docs: DataFrame, run: Callable[[Batches], Batches], added: dict[str, T.DataType]) -> DataFrame:
+    kept = [f for f in docs.schema if f.name not in added]
+    return docs.select(*(f"`{f.name}`" for f in kept)).mapInArrow(run, T.StructType([*kept, *(T.StructField(*f) for f in added.items())]))
+
+
+def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
+    """Add the token ids of each whole text, as the tokenizer in the file ``tokenizer`` gives them.
+
+    Fits tokenizers that never join letters across ASCII white space, so that the ids
+    of a text are those of its white-space separated parts, one after the other.
+    """
+    return _adding(docs, _encoder(_shipped(docs, tokenizer), text, ids), {ids: T.ArrayType(T.IntegerType())})
+
+
+def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Add the text of each id list: its pieces, joined by a space as a tokenizer without a decoder joins them."""
+    return _adding(docs, _decoder(_shipped(docs, tokenizer), ids, decoded), {decoded: T.StringType()})
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Add both the token ids of each whole text and the text they decode to, in one pass of one Python worker."""
+    shipped = _shipped(docs, tokenizer)
+    encoder, decoder = _encoder(shipped, text, ids), _decoder(shipped, ids, decoded)
+    return _adding(docs, lambda batches: decoder(encoder(batches)), {ids: T.ArrayType(T.IntegerType()), decoded: T.StringType()})

@@ -45,7 +45,7 @@ def digest(text: Column) -> Column:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document and digests of its ids and of the text decoded from them."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    found = bpe.decode(bpe.encode(table(spark, data_dir, "documents").select("doc_id", "text"), path).drop("text"), path)
+    found = bpe.encode_and_decode(table(spark, data_dir, "documents").select("doc_id", "text"), path)
     return found.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
