@@ -2,8 +2,8 @@
 
 A shard's stretches of text are joined into one sequence of word numbers and indexed by its
 Burrows-Wheeler transform in a wavelet tree: one bit vector for each bit of a word number, with
-running counts. Every window of the stretches is then searched backwards, word by word; each step needs two
-ranks, and the interval that is left after a whole window holds all places where it stands.
+running counts. Every window of the stretches is then searched backwards, word by word, one rank a step;
+the interval that is left after a whole window holds all places where it stands.
 """
 
 from __future__ import annotations
@@ -34,21 +34,19 @@ class WaveletTree:
             self.counts.append(np.concatenate(([0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)))[:-1])
             self.zeros.append(len(one) - int(one.sum()))
             values = np.concatenate((values[~one], values[one]))
+        #: Each number's place in the last order, where equal numbers stand together.
+        self.begins = self._descend(np.arange(1 << bits), np.zeros(1 << bits, np.int64))
+
+    def _descend(self, value: np.ndarray, at: np.ndarray) -> np.ndarray:
+        for level in range(self.bits):
+            word, bit = at >> 6, (at & 63).astype(np.uint64)
+            ones = self.counts[level][word] + np.bitwise_count(self.vectors[level][word] & ((np.uint64(1) << bit) - np.uint64(1)))
+            at = np.where(value >> (self.bits - 1 - level) & 1 == 1, self.zeros[level] + ones, at - ones)
+        return at
 
     def rank(self, value: np.ndarray, end: np.ndarray) -> np.ndarray:
         """How often each value stands before each end."""
-        begin = np.zeros_like(end)
-        for level in range(self.bits):
-            one = value >> (self.bits - 1 - level) & 1 == 1
-            for at in (begin, end):
-                word, bit = at >> 6, (at & 63).astype(np.uint64)
-                ones = self.counts[level][word] + np.bitwise_count(self.vectors[level][word] & ((np.uint64(1) << bit) - np.uint64(1)))
-                moved = np.where(one, self.zeros[level] + ones, at - ones)
-                if at is begin:
-                    begin = moved
-                else:
-                    end = moved
-        return end - begin
+        return self._descend(value, end) - self.begins[value]
 
 
 class Index:
@@ -58,14 +56,20 @@ class Index:
         self.tree = WaveletTree(text[order - 1], max(1, int(text.max()).bit_length()))
         self.first = np.concatenate(([0], np.cumsum(np.bincount(text))))
 
-    def search(self, text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The interval of suffixes that begin with the ``length`` words before each end."""
-        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), self.first[-1])
+    def edge(self, text: np.ndarray, ends: np.ndarray, length: int, start: int = 0) -> np.ndarray:
+        """One edge of each interval: the lower from ``start`` 0, the upper from the number of suffixes.
+
+        Where no interval is empty, as for words of the indexed text, the lower edge alone tells them apart.
+        """
+        at = np.full(len(ends), start, np.int64)
         for back in range(1, length + 1):
             word = text[ends - back]
-            both = self.tree.rank(np.concatenate((word, word)), np.concatenate((low, high)))
-            low, high = self.first[word] + both[: len(ends)], self.first[word] + both[len(ends) :]
-        return low, high
+            at = self.first[word] + self.tree.rank(word, at)
+        return at
+
+    def search(self, text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The interval of suffixes that begin with the ``length`` words before each end."""
+        return self.edge(text, ends, length), self.edge(text, ends, length, int(self.first[-1]))
 
 
 def earlier_windows(stretch: pa.Array, doc: np.ndarray, place: np.ndarray, window: int = WINDOW) -> np.ndarray:
@@ -84,7 +88,7 @@ def earlier_windows(stretch: pa.Array, doc: np.ndarray, place: np.ndarray, windo
     of = np.repeat(np.arange(len(sizes)), many)
     offset = np.arange(len(of)) - np.repeat(np.cumsum(many) - many, many)
     starts = (ends - sizes)[of] + offset
-    low = np.concatenate([np.zeros(0, np.int64), *(index.search(text, starts[i : i + AT_ONCE] + window, window)[0] for i in range(0, len(starts), AT_ONCE))])
+    low = np.concatenate([np.zeros(0, np.int64), *(index.edge(text, starts[i : i + AT_ONCE] + window, window) for i in range(0, len(starts), AT_ONCE))])
     at = np.lexsort((place[of] + offset, doc[of], low))
     new = np.concatenate(([True], low[at][1:] != low[at][:-1]))[: len(at)]
     head = at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
