@@ -135,6 +135,10 @@ def packed(columns: dict) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def unpacked(value: bytes) -> pa.Table:
+    return pa.ipc.open_stream(value).read_all()
+
+
 def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray], finish: Callable[[Symbols, np.ndarray], dict], added: T.StructType, block_bytes: int = 12 << 20) -> DataFrame:
     """Mark the symbols of every text that repeated windows cover, and add the columns ``finish`` makes of them.
 
@@ -175,7 +179,7 @@ def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarr
         })
 
     def decide(table: pa.Table) -> pa.Table:
-        parts = [pa.ipc.open_stream(p).read_all() for p in table["packed"].to_pylist()]
+        parts = [unpacked(p) for p in table["packed"].to_pylist()]
         block = np.repeat(table["block"].to_numpy(), [len(p) for p in parts])
         parts = pa.concat_tables(parts).combine_chunks()
         anchor, content, doc, place = (parts[c].to_numpy() for c in ("anchor", "content", "doc", "place"))

@@ -25,7 +25,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, columns: list[str], rows
     return docs.select(key, "text").join(F.broadcast(picked), key).dropDuplicates([key])
 
 
-def in_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 16 << 20) -> DataFrame:
-    """Add ``block``: a number that deals documents into groups of about ``size`` bytes, by a hash of the key and length."""
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+def text_bytes(docs: DataFrame, text: str = "text") -> int:
+    """Total size of all texts."""
+    return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+
+
+def in_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 16 << 20, total: int | None = None) -> DataFrame:
+    """Add ``block``: a number that deals documents into groups of about ``size`` bytes, by a hash of the key and length.
+
+    ``total`` is the size of all texts, if it is known.
+    """
+    total = text_bytes(docs, text) if total is None else total
     return docs.withColumn("block", F.pmod(F.xxhash64(key, F.length(text)), F.lit(int(total // size) + 1)).cast("int"))
