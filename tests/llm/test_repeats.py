@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.conftest import ODD_TEXTS
-from tickertone.llm import fm_index, suffix_array
+from tickertone.llm import fm_index, repeats, suffix_array
 
 
 @pytest.mark.parametrize("limit", [10, 1 << 30])
@@ -29,6 +29,36 @@ def made_texts():
     return [*ODD_TEXTS[:8], *texts, "ab" * 200, "ab" * 100, "x" * 300, texts[0], texts[1] * 3]
 
 
+@pytest.fixture(params=[repeats.MOST_STRETCHES, 3])
+def crowding(request, monkeypatch):
+    """With the usual limits, and with so low ones that many anchors are crowded and shards are indexed in parts."""
+    monkeypatch.setattr(repeats, "MOST_STRETCHES", request.param)
+    if request.param == 3:
+        monkeypatch.setattr(repeats, "INDEX_BYTES", 500)
+
+
+def test_a_common_line_is_not_indexed_in_one_place(table, monkeypatch):
+    rng = np.random.default_rng(3)  # invented letters around one line that all texts have
+    letters = lambda n: "".join(rng.choice(list("abcdefgh"), n))
+    texts = [f"{letters(60)} A line in every text, with somewhat more than fifty letters. {letters(60)}" for _ in range(400)]
+    monkeypatch.setattr(repeats, "MOST_STRETCHES", 20)
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 2_000)
+
+    def index(stretch, doc, place):
+        assert len(stretch) <= 100, len(stretch)
+        return suffix_array.earlier_windows(stretch, doc, place)
+
+    kind = repeats.Kind(repeats.as_bytes, 50, 16, inside=False)
+    found = repeats.cut_repeats(table(texts), kind, index, suffix_array._finish, suffix_array.ADDED).collect()
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        windows = [text[s : s + 50] for s in range(len(text) - 49)]
+        expected[i] = len({at for s, w in enumerate(windows) if w in seen for at in range(s, s + 50)})
+        seen |= set(windows)
+    assert {r.doc_id: r.n_removed for r in found} == expected and any(expected.values())
+
+
+@pytest.mark.usefixtures("crowding")
 def test_bytes_are_cut_as_by_comparing_all_windows(spark, table):
     texts = made_texts()
     first, expected = {}, {}
@@ -55,6 +85,7 @@ def test_backward_search_finds_every_place():
     assert (high - low).tolist() == [windows.count(tuple(text[e - 3 : e])) for e in ends]
 
 
+@pytest.mark.usefixtures("crowding")
 def test_words_are_cut_as_by_comparing_all_windows(spark, table):
     rng = np.random.default_rng(9)  # invented words with shared passages
     words = lambda n: [f"w{i}" for i in rng.integers(0, 40, n)]

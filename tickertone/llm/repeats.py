@@ -7,6 +7,10 @@ again; then it sends each distinct stretch of text around such anchors once, to
 anchor names. There an index over the shard's stretches decides for every window whether it also starts earlier.
 A passage in very many documents thus costs one row for each block, not for each document.
 
+A line that many documents have beside different text gives one anchor many stretches. Where they are too many
+for one place, each of their windows goes by its own hash to any shard, which keeps equal windows together.
+Such a window needs no text: it is repeated if its hash is. An index takes in a bounded part of a shard at a time.
+
 "Earlier" is a smaller doc_id, and with ``inside`` also a smaller position in the same document.
 Texts that are null or shorter than a window lose nothing. Rows without a doc_id neither lose
 anything nor count for others, and rows that repeat a doc_id are the same document.
@@ -19,15 +23,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickertone.llm.staging import in_blocks
+from tickertone.llm.staging import in_blocks, text_bytes
 from tickertone.llm.text import BYTE_VALUES, SPACED, RangeHashes, owners, pieces, utf8, words
 
 #: Low bits that hold a position beside the hash when minima are searched.
 PLACE = np.uint64((1 << 32) - 1)
+#: An anchor with more stretches than this is crowded: its windows are dealt out one by one.
+MOST_STRETCHES = 10_000
+#: An index takes in anchors until their stretches hold so many bytes.
+INDEX_BYTES = 4 << 20
+#: There is at least one shard for so many bytes of text.
+SHARD_BYTES = 16 << 20
 
 
 class Symbols(NamedTuple):
@@ -52,7 +63,7 @@ class Kind(NamedTuple):
 class Stretches(NamedTuple):
     """Runs of window starts with one anchor: first and last start, hashes of anchor (48 bits) and content, document, position.
 
-    Positions are 0 where they don't decide what is earlier.
+    Positions are 0 where they don't decide what is earlier. A single window of a crowded anchor has its content's hash as anchor.
     """
 
     first: np.ndarray
@@ -86,7 +97,8 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
 
 
-def stretches(kind: Kind, s: Symbols, ids: pa.Array) -> Stretches:
+def stretches(kind: Kind, s: Symbols, ids: pa.Array, crowded: np.ndarray | None = None) -> Stretches:
+    """All stretches of a piece of texts; those with an anchor in ``crowded`` are cut into single windows."""
     n, nothing = len(s.values), np.zeros(0, np.int64)
     if n < kind.window:
         return Stretches(nothing, nothing, nothing.astype(np.uint64), nothing.astype(np.uint64), nothing, nothing)
@@ -106,9 +118,16 @@ def stretches(kind: Kind, s: Symbols, ids: pa.Array) -> Stretches:
     old = valid.copy()
     old[:-1] &= ~valid[1:] | (least[1:] != least[:-1])
     first, last = np.flatnonzero(new), np.flatnonzero(old)
+    names = anchor[least[first].astype(np.int64)] >> np.uint64(16)
+    if crowded is not None and len(crowded):
+        split = np.isin(names, crowded)
+        single, _ = ranges(first[split], last[split] + 1)
+        first, last, names = np.concatenate((first[~split], single)), np.concatenate((last[~split], single)), names[~split]
+    content = hashes.of(first, last + kind.window)
+    names = np.concatenate((names, content[len(names) :]))
     of = np.searchsorted(s.bounds, first, "right") - 1
     places = first - s.bounds[of] if kind.inside else np.zeros(len(first), np.int64)
-    return Stretches(first, last, anchor[least[first].astype(np.int64)] >> np.uint64(16), hashes.of(first, last + kind.window), ids.to_numpy(zero_copy_only=False)[of].astype(np.int64), places)
+    return Stretches(first, last, names, content, ids.to_numpy(zero_copy_only=False)[of].astype(np.int64), places)
 
 
 def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,25 +165,34 @@ def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarr
     number for each, which of its windows start earlier elsewhere. ``finish`` gets a piece's symbols and which are covered.
     """
     kept = [f for f in docs.schema if f.name not in added.names and f.name != "block"]
-    blocks = in_blocks(docs.select(*(f"`{f.name}`" for f in kept)), size=block_bytes)
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    total, most, at_once = text_bytes(docs), MOST_STRETCHES, INDEX_BYTES
+    blocks = in_blocks(docs.select(*(f"`{f.name}`" for f in kept)), size=block_bytes, total=total)
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4, total // SHARD_BYTES)
     everything = (1 << (kind.window - kind.anchor + 1)) - 1
 
     def ask(table: pa.Table) -> pa.Table:
-        found = [stretches(kind, kind.read(p["text"]), p["doc_id"]).anchor for p in pieces(table.to_batches())]
-        anchor, n = np.unique(np.concatenate(found), return_counts=True)
-        return pa.table({"block": pa.array(np.full(len(anchor), table["block"][0].as_py()), pa.int32()), "anchor": anchor.view(np.int64), "n": pa.array(np.minimum(n, 2), pa.int32())})
+        found = [stretches(kind, kind.read(p["text"]), p["doc_id"]) for p in pieces(table.to_batches())]
+        _, distinct = np.unique(np.concatenate([s.content for s in found]), return_index=True)
+        anchor, n = np.unique(np.concatenate([s.anchor for s in found])[distinct], return_counts=True)
+        return pa.table({"block": pa.array(np.full(len(anchor), table["block"][0].as_py()), pa.int32()), "anchor": anchor.view(np.int64), "n": pa.array(n, pa.int32())})
 
     def send(texts: pa.Table, repeated: pa.Table) -> pa.Table:
         known, rows, stored = np.sort(repeated["anchor"].to_numpy().view(np.uint64)), [], []
+        crowded = repeated["anchor"].to_numpy().view(np.uint64)[repeated["n"].to_numpy() > most]
         for piece in pieces(texts.to_batches()) if len(known) else []:
             symbols = kind.read(piece["text"])
-            s = stretches(kind, symbols, piece["doc_id"])
-            some = np.flatnonzero(known[np.searchsorted(known, s.anchor).clip(max=len(known) - 1)] == s.anchor)
+            s = stretches(kind, symbols, piece["doc_id"], crowded)
+            single = s.anchor == s.content
+            some = np.flatnonzero(single | (known[np.searchsorted(known, s.anchor).clip(max=len(known) - 1)] == s.anchor))
             some = some[earliest(s.content[some], s.doc[some], s.place[some], kind.inside)[0]]
-            at, bounds = ranges(symbols.starts[s.first[some]], symbols.ends[s.last[some] + kind.window - 1])
+            starts = symbols.starts[s.first[some]]
+            at, bounds = ranges(starts, np.where(single[some], starts, symbols.ends[s.last[some] + kind.window - 1]))
             rows.append(np.stack([s.anchor[some].view(np.int64), s.content[some].view(np.int64), s.doc[some], s.place[some]]))
             stored.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(some), [None, pa.py_buffer(bounds), pa.py_buffer(symbols.data[at])]).cast(pa.binary()))
+        if len(crowded):
+            # The shard sends these rows back, at place -1, so that the block knows its crowded anchors again.
+            rows.append(np.stack([crowded.view(np.int64)] * 2 + [np.zeros(len(crowded), np.int64), np.full(len(crowded), -1)]))
+            stored.append(pa.array([b""] * len(crowded), pa.binary()))
         anchor, content, doc, place = np.concatenate(rows, 1) if rows else np.zeros((4, 0), np.int64)
         some, _ = earliest(content, doc, place, kind.inside)
         number = texts["block"][0].as_py() if len(texts) else 0
@@ -187,17 +215,26 @@ def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarr
         found = np.zeros(len(some), np.int64)
         # Windows are equal only under equal anchors, so a stretch that has its anchor for itself needs no search.
         _, group, size = np.unique(anchor[some], return_inverse=True, return_counts=True)
-        rivals = np.flatnonzero(size[group] > 1)
+        rivals = np.flatnonzero((size[group] > 1) & (anchor[some] != content[some]))
         if len(rivals):
+            rivals = rivals[np.argsort(group[rivals], kind="stable")]
             stretch = pa.concat_arrays(parts["stretch"].chunks).take(pa.array(some[rivals]))
-            found[rivals] = index(stretch, doc[some[rivals]], place[some[rivals]])
-        again = np.where(later, everything, found[np.searchsorted(content[some], content)])
+            sizes = pc.binary_length(stretch).to_numpy(zero_copy_only=False).astype(np.int64)
+            first = np.flatnonzero(np.diff(group[rivals], prepend=-1))
+            turn = (np.cumsum(sizes) - sizes)[first] // at_once
+            edges = [*first[np.flatnonzero(np.diff(turn, prepend=-1))], len(rivals)]
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                part = some[rivals[a:b]]
+                found[rivals[a:b]] = index(stretch.slice(a, b - a), doc[part], place[part])
+        again = np.where(place < 0, -1, np.where(later, everything, found[np.searchsorted(content[some], content)]))
         hit = np.flatnonzero(again)
         return pa.table({"block": block[hit], "content": content[hit], "again": again[hit]})
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         cuts = list(pieces(texts.to_batches()))
-        found = [stretches(kind, kind.read(p["text"]), p["doc_id"]) for p in cuts]
+        marked = answers["again"].to_numpy() == -1
+        crowded, answers = answers["content"].to_numpy()[marked].view(np.uint64), answers.filter(pa.array(~marked))
+        found = [stretches(kind, kind.read(p["text"]), p["doc_id"], crowded) for p in cuts]
         content, doc, place = (np.concatenate([getattr(s, name) for s in found] or [np.zeros(0, np.int64)]) for name in ("content", "doc", "place"))
         _, later = earliest(content, doc, place, kind.inside)
         order = np.argsort(answers["content"].to_numpy())
@@ -222,7 +259,7 @@ def cut_repeats(docs: DataFrame, kind: Kind, index: Callable[[pa.Array, np.ndarr
 
     spread = Window.partitionBy("anchor")
     asked = blocks.groupBy("block").applyInArrow(ask, "block int, anchor long, n int")
-    repeated = asked.withColumn("n", F.sum("n").over(spread)).where("n > 1").select("block", "anchor")
+    repeated = asked.withColumn("n", F.sum("n").over(spread)).where("n > 1").select("block", "anchor", "n")
     sent = blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(send, "block int, shard int, packed binary")
     answers = sent.groupBy("shard").applyInArrow(decide, "block int, content long, again long")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, T.StructType([*kept, *added]))
