@@ -121,7 +121,9 @@ def hits_by_hand(text, items, window=10):
     return len(found), len(hit), sorted(names)
 
 
-def test_benchmark_passages_are_found_and_cut(spark, sf001, table):
+@pytest.mark.parametrize("limit", [decontamination.AUTOMATON_BYTES, 4_000])
+def test_benchmark_passages_are_found_and_cut(spark, sf001, table, monkeypatch, limit):
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", limit)
     items = [(r.item_id, r.text) for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect()]
     items += [(-1, "b a b"), (-2, None), (-3, "one"), (-4, "a b a b a b a b a b a b a c"), (-4, "..."), (-5, "B-a, b!")]
     real = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").limit(300).collect()]
@@ -132,3 +134,9 @@ def test_benchmark_passages_are_found_and_cut(spark, sf001, table):
         assert (row.n_words, row.n_hit, row["items"]) == hits_by_hand(row.text, items), row.text[:200]
         if row.doc_id == len(texts) - 3:
             assert row.cleaned == ". two"
+
+
+def test_items_without_an_id_are_cut_too(spark, table):
+    benchmark = spark.createDataFrame([(None, "one two three"), (7, "four five"), (8, None)], "item_id long, text string")
+    found = decontamination.decontaminate(table(["a one two three b four five", "one two three"]), benchmark).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_hit, r["items"], r.cleaned) for r in found] == [(7, 5, ["7"], "a  b "), (3, 3, [], "")]

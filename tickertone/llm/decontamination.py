@@ -7,8 +7,9 @@ hit words are cut from the text, and a text of which too large a share is hit is
 marked for removal.
 
 A null text or item has no words. Repeated items and repeated rows are treated like
-any others, and extra columns pass through unchanged. The automaton is broadcast, so
-the items' total size is checked first.
+any others, and extra columns pass through unchanged. Passages of an item without an id are
+cut like all others, but add no id to those found. The automaton is broadcast; items too large for
+one are dealt into groups, the texts pass each group's automaton in turn, and the hits are united.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickertone.llm.text import ALPHANUMERIC, LOWER, mixed, pieces, utf8, words
+from tickertone.llm.staging import settled, text_bytes
+from tickertone.llm.text import ALPHANUMERIC, LOWER, Words, mixed, pieces, utf8, words
 
 WINDOW = 10
-#: Largest total size of benchmark items in bytes that one automaton takes.
-MAX_BENCHMARK_BYTES = 256 << 20
+#: Size of the benchmark items in bytes that one automaton takes, about; each word costs some hundred bytes of memory.
+AUTOMATON_BYTES = 4 << 20
 #: Slots of the tables that skip words and word pairs which no item has.
 SLOTS = 1 << 20
 
@@ -37,11 +39,14 @@ ADDED = T.StructType([
     T.StructField("cleaned", T.StringType()),
 ])
 
+#: What texts carry from one automaton to the next: the ids found, and the numbers of the hit words.
+SO_FAR = T.StructType([T.StructField("items", T.ArrayType(T.StringType())), T.StructField("n_hit", T.ArrayType(T.LongType()))])
+
 
 class Automaton:
     """Suffix automaton of several word sequences, with the items that own each window."""
 
-    def __init__(self, items: list[tuple[str, list[int]]], window: int):
+    def __init__(self, items: list[tuple[str | None, list[int]]], window: int):
         self.window = window
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -147,7 +152,7 @@ def _pairs(hashes: np.ndarray) -> np.ndarray:
     return mixed(hashes[:-1] * np.uint64(3) + hashes[1:]) % np.uint64(SLOTS)
 
 
-def build_index(texts: pa.Array, names: list[str], window: int = WINDOW) -> Index:
+def build_index(texts: pa.Array, names: list[str | None], window: int = WINDOW) -> Index:
     """The automaton of the items and tables of their words and word pairs."""
     data, offsets = utf8(texts)
     found = words(LOWER[data], offsets, ALPHANUMERIC)
@@ -159,10 +164,8 @@ def build_index(texts: pa.Array, names: list[str], window: int = WINDOW) -> Inde
     return Index(Automaton(items, window), vocabulary, known, known_pairs, min([window, *(len(s) for _, s in items if s)]))
 
 
-def find(index: Index, column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[str]], list[str | None]]:
-    """Words, hit words, items and remaining text of each text."""
-    raw, offsets = utf8(column)
-    found = words(LOWER[raw], offsets, ALPHANUMERIC)
+def search(index: Index, found: Words) -> tuple[np.ndarray, list[set[str | None]]]:
+    """Which words are hit, and the items found in each text."""
     n = len(found.hashes)
     inside = index.known[found.hashes % np.uint64(SLOTS)]
     joined = np.zeros(n + 1, bool)
@@ -172,7 +175,7 @@ def find(index: Index, column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[l
     first = np.flatnonzero(inside & ~joined[:-1])
     last = np.flatnonzero(inside & ~joined[1:]) + 1
     long = last - first >= index.shortest
-    change, items = np.zeros(n + 1, np.int64), [set() for _ in range(len(column))]
+    change, items = np.zeros(n + 1, np.int64), [set() for _ in range(len(found.bounds) - 1)]
     of = np.searchsorted(found.bounds, first, "right") - 1
     for a, b, doc in zip(first[long].tolist(), last[long].tolist(), of[long].tolist(), strict=True):
         at = np.searchsorted(index.vocabulary, found.hashes[a:b]).clip(max=len(index.vocabulary) - 1)
@@ -181,7 +184,11 @@ def find(index: Index, column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[l
             change[a + i - length + 1] += 1
             change[a + i + 1] -= 1
             items[doc] |= names
-    hit = np.cumsum(change)[:-1] > 0
+    return np.cumsum(change)[:-1] > 0, items
+
+
+def cut(column: pa.Array, raw: np.ndarray, offsets: np.ndarray, found: Words, hit: np.ndarray) -> pa.Array | list[str | None]:
+    """The texts without their hit words."""
     total = np.concatenate(([0], np.cumsum(hit)))
     cleaned: list[str | None] = column.to_pylist() if hit.any() else column
     for doc in np.flatnonzero(np.diff(total[found.bounds])).tolist() if hit.any() else []:
@@ -190,24 +197,47 @@ def find(index: Index, column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[l
         starts, ends = found.starts[a + np.flatnonzero(edge == 1)], found.ends[a + np.flatnonzero(edge == -1) - 1]
         parts = zip([offsets[doc], *ends], [*starts, offsets[doc + 1]], strict=True)
         cleaned[doc] = b"".join(raw[x:y].tobytes() for x, y in parts).decode()
-    return np.diff(found.bounds), np.diff(total[found.bounds]), [sorted(x) for x in items], cleaned
+    return cleaned
+
+
+def find(index: Index, batch: pa.RecordBatch, text: str, first: bool, last: bool) -> list[pa.Array]:
+    """The columns of ``ADDED`` for the last automaton, and of ``SO_FAR`` for those before."""
+    column = batch.column(text)
+    raw, offsets = utf8(column)
+    found = words(LOWER[raw], offsets, ALPHANUMERIC)
+    hit, items = search(index, found)
+    if not first:
+        for doc, (names, numbers) in enumerate(zip(batch.column("items").to_pylist(), batch.column("n_hit").to_pylist(), strict=True)):
+            items[doc] |= set(names)
+            hit[found.bounds[doc] + np.array(numbers, int)] = True
+    names = pa.array([sorted(x - {None}) for x in items], pa.list_(pa.string()))
+    if not last:
+        return [names, pa.array([np.flatnonzero(hit[a:b]) for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)], pa.list_(pa.int64()))]
+    total = np.concatenate(([0], np.cumsum(hit)))[found.bounds]
+    return [pa.array(np.diff(found.bounds), pa.int64()), pa.array(np.diff(total), pa.int64()), names, pa.array(cut(column, raw, offsets, found, hit), pa.string())]
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text: str = "text", item_id: str = "item_id") -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``items`` (ids of items found, sorted as text) and ``cleaned``, the text without hit words."""
-    size = benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"benchmark items hold {size} bytes; one automaton takes {MAX_BENCHMARK_BYTES}")
-    items = benchmark.select(F.col(item_id).cast("string").alias("name"), text).dropna().toArrow()
-    index = build_index(items[text].combine_chunks(), items["name"].to_pylist(), window)
-    shipped = docs.sparkSession.sparkContext.broadcast(index)
+    kept = [f for f in docs.schema if f.name not in ADDED.names]
+    docs = docs.select(*(f"`{f.name}`" for f in kept))
+    groups = text_bytes(benchmark, text) // AUTOMATON_BYTES + 1
+    for group in range(groups):
+        some = benchmark.where(F.col(text).isNotNull() & (F.pmod(F.xxhash64(text), F.lit(groups)) == group))
+        items = some.select(F.col(item_id).cast("string").alias("name"), text).toArrow()
+        index = build_index(items[text].combine_chunks(), items["name"].to_pylist(), window)
+        docs = _pass(docs, index, kept, text, group == 0, group == groups - 1)
+        if group < groups - 1:
+            docs = settled(docs)
+    return docs
+
+
+def _pass(docs: DataFrame, index: Index, kept: list[T.StructField], text: str, first: bool, last: bool) -> DataFrame:
+    shipped, added = docs.sparkSession.sparkContext.broadcast(index), ADDED if last else SO_FAR
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):
-            n, hit, names, cleaned = find(shipped.value, batch.column(text))
-            added = [pa.array(n, pa.int64()), pa.array(hit, pa.int64()), pa.array(names, pa.list_(pa.string())), pa.array(cleaned, pa.string())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, *ADDED.names])
-
-    kept = [f for f in docs.schema if f.name not in ADDED.names]
-    return docs.select(*(f"`{f.name}`" for f in kept)).mapInArrow(run, T.StructType([*kept, *ADDED]))
+            columns = [*batch.columns[: len(kept)], *find(shipped.value, batch, text, first, last)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*(f.name for f in kept), *added.names])
 
+    return docs.mapInArrow(run, T.StructType([*kept, *added]))
