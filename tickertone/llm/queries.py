@@ -12,10 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import bpe, context_tree, decontamination, fm_index, minhash, quality, suffix_array, toxicity, url_filter, vectors
+from tickertone.llm import alignment, bpe, byte_bpe, context_tree, decontamination, fm_index, minhash, quality, runs, suffix_array, toxicity, url_filter, vectors
 from tickertone.llm.staging import labelled_sample
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 #: Regional rules: a host with its subdomains, the start of a path, and what becomes of its pages.
 REGION_RULES = [
@@ -123,3 +125,35 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return fm_index.remove_repeated_words(table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", digest(F.col("kept")).alias("kept_sha256"),
     )
+
+
+def byte_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document under a byte-level vocabulary, and digests of its ids and of the bytes decoded from them."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_RANKS_FILE)
+    found = byte_bpe.decode(byte_bpe.encode(table(spark, data_dir, "documents").select("doc_id", "text"), path), path)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        digest(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Groups and links between the tokens that two tokenizers make of every document, and how firm the links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = alignment.align(docs, os.path.join(folder, BYTE_TOKENIZER_FILE), os.path.join(folder, PIECE_MODEL_FILE), digests=True)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of runs in every text, the longest of them, and digests of all runs and of the text without repeated periods."""
+    found = runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_sort("runs", lambda a, b: F.when(a.length != b.length, F.signum(b.length - a.length)).when(a.start != b.start, F.signum(a.start - b.start)).otherwise(F.signum(a.period - b.period)).cast("int"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")), F.lit("\n")))
+    return found.select("doc_id", "runs", "collapsed", F.get(longest, F.lit(0)).alias("top"), F.array_join(lines, "").alias("lines")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        digest(F.col("lines")).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
