@@ -1,8 +1,8 @@
 """Byte-level byte-pair encoding through one table of the distinct words of all texts.
 
 A split pattern cuts texts into words (with the space before them), which are encoded
-apart. Each block of texts numbers its words by position and sends its distinct ones to a
-shuffle, where every distinct word of the whole table is encoded once. The ids return to
+apart. Each block of texts numbers its words by position and sends its distinct ones, packed,
+to a shuffle, where every distinct word of the whole table is encoded once. The ids return to
 the blocks by number and are put together by position. Decoding joins ids to the table of
 token bytes, whose size the vocabulary fixes.
 
@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickertone.llm.exchange import answered, carried, in_numbers
+from tickertone.llm.repeats import packed, unpacked
+from tickertone.llm.staging import text_bytes
+from tickertone.llm.text import BYTE_VALUES, RangeHashes, utf8
 
 #: How texts are cut: contractions, letters, digits and other signs, each with the space before it, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,6 +36,9 @@ WORDS = regex.compile(SPLIT)
 #: Longer texts are cut word by word rather than into a list; this many characters.
 LONG_TEXT = 4 << 20
 
+#: The distinct words of all blocks are dealt to shards by a hash; one more for so many bytes of text.
+LEAST_SHARDS, SHARD_BYTES = 8, 64 << 20
+
 IDS = T.ArrayType(T.IntegerType())
 
 
@@ -89,6 +95,19 @@ def by_position(found: pa.ListArray, places: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(taken.offsets.to_numpy()[starts] - taken.offsets[0].as_py(), pa.int32()), taken.flatten())
 
 
+def for_shards(words: pa.Array, shards: int) -> dict[str, pa.Array]:
+    """Words with their numbers, packed for each shard; equal words go to the same one."""
+    data, offsets = utf8(words)
+    shard = (RangeHashes(BYTE_VALUES[data]).of(offsets[:-1], offsets[1:]) % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
+    parts = np.split(order, starts[1:]) if len(starts) else []
+    return {
+        "shards": pa.array(shard[order][starts], pa.int32()),
+        "sent": pa.array([packed({"number": p.astype(np.int32), "word": words.take(pa.array(p))}) for p in parts], pa.binary()),
+    }
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """The columns of ``docs`` other than the text, with the token ids of each whole text.
 
@@ -97,23 +116,28 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     with open(vocabulary, "rb") as f:
         shipped = docs.sparkSession.sparkContext.broadcast(f.read())
     rows, others = carried(docs, text, {ids})
+    shards = LEAST_SHARDS + text_bytes(rows) // SHARD_BYTES
 
     def split(block: pa.RecordBatch) -> tuple[dict, dict]:
         places, distinct = numbered_words(block["text"])
-        return {"row": block["row"], "places": places}, {"words": pa.array(distinct, pa.string())}
+        return {"row": block["row"], "places": places}, for_shards(pa.array(distinct, pa.string()), shards)
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["word"], encode_words(encoder(shipped.value), batch["word"].to_pylist())], names=["word", "ids"])
+    def encoded(asked: pa.Table) -> pa.Table:
+        parts = [unpacked(p) for p in asked["sent"].to_pylist()]
+        table = pa.concat_tables(p.select(["word"]) for p in parts)["word"].combine_chunks().dictionary_encode()
+        found = encode_words(encoder(shipped.value), table.dictionary.to_pylist())
+        ends = np.cumsum([len(p) for p in parts])
+        answers = [packed({"number": p["number"], "ids": found.take(table.indices.slice(end - len(p), len(p)))}) for p, end in zip(parts, ends, strict=True)]
+        return pa.table({"block": asked["block"], "number": asked["shard"], "answer": pa.array(answers, pa.binary())})
 
     def put_together(block: pa.Table, found: pa.Table) -> pa.Table:
-        lists = found["ids"].combine_chunks() if len(found) else pa.array([], pa.list_(pa.int32()))
-        return pa.table({"row": block["row"], "ids": by_position(lists, block["places"].combine_chunks())})
+        lists = [unpacked(p) for p in found["answer"].to_pylist()] or [pa.table({"number": pa.array([], pa.int32()), "ids": pa.array([], pa.list_(pa.int32()))})]
+        lists = pa.concat_tables(lists).combine_chunks().sort_by("number")
+        return pa.table({"row": block["row"], "ids": by_position(lists["ids"].combine_chunks(), block["places"].combine_chunks())})
 
-    blocks = in_numbers(rows, split, "words array<string>")
-    asked = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    table = asked.select("word").distinct().mapInArrow(encoded, "word string, ids array<int>")
-    answers = asked.join(table, "word").select("block", "number", "ids")
+    blocks = in_numbers(rows, split, "shards array<int>, sent array<binary>")
+    asked = blocks.select("block", F.explode(F.arrays_zip("shards", "sent")).alias("part")).select("block", F.col("part.shards").alias("shard"), "part.sent")
+    answers = asked.groupBy("shard").applyInArrow(encoded, "block long, number int, answer binary")
     found = answered(blocks, answers, put_together, T.StructType([rows.schema["row"], T.StructField("ids", IDS)]))
     return found.select(*(F.col("row").getField(c).alias(c) for c in others), F.col("ids").alias(ids))
 
