@@ -90,3 +90,19 @@ def test_vectors_link_as_by_comparing_all_pairs(spark, sf001, tile):
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vectors.near_duplicate_vectors(none).count() == 0
+
+
+def test_comparing_a_full_group_takes_bounded_memory():
+    """A group of two million shingles, all shared by two texts but none alike enough to link."""
+    import tracemalloc
+
+    each = 10_000
+    half = np.arange(200 * each // 2, dtype=np.uint64).reshape(200, -1)
+    sets = np.sort(np.concatenate((half, np.roll(half, 1, axis=0)), axis=1), axis=1)
+    bounds = np.arange(201) * each
+    tracemalloc.start()
+    found = minhash.linked(sets.ravel(), bounds)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == np.arange(200)).all()
+    assert peak < 400 << 20

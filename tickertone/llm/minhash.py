@@ -8,8 +8,9 @@ one candidate cluster, in which links are then decided on the full shingle sets.
 a similarity of 0.85 a pair fails to meet with a chance below 1 in 1,000,000, at 0.8 below 1 in 40,000.
 
 Texts with equal sets are one candidate. Inside a cluster, texts that link to a common
-centre need no comparison among each other; all other pairs are compared. Large clusters are
-compared in tiles. Nothing is capped or sampled.
+centre need no comparison among each other; all other pairs are compared. The texts of a
+large cluster are first held, in parts, against one of them that meets most others; only
+those left over are then compared with all, in tiles. Nothing is capped or sampled.
 
 A text without words is linked with nothing. Rows without a key stay alone, with a null
 component. Repeated rows get equal results.
@@ -17,11 +18,11 @@ component. Repeated rows get equal results.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.components import connected, roots
@@ -34,6 +35,8 @@ LEAST_PERCENT = 85
 #: Shingles compared in one task, at most, and texts held against all others at once.
 TILE_SHINGLES = 4_000_000
 CENTRES = 64
+#: Numbers that a comparison holds at once, which bounds its memory; a text with more shared shingles stands alone.
+CELLS = 8_000_000
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -109,12 +112,15 @@ def linked(h: np.ndarray, bounds: np.ndarray, percent: int = LEAST_PERCENT) -> n
         for k, c in enumerate(centres):
             table[element[common[c] : common[c + 1]], k] = 1
         total = np.empty((len(able), len(centres)), np.int32)
-        for first in range(0, len(able), 2000):
-            some = able[first : first + 2000]
-            lengths = common[some + 1] - common[some]
-            begin = np.cumsum(lengths) - lengths
-            at = np.arange(lengths.sum()) + np.repeat(common[some] - begin, lengths)
-            total[first : first + 2000] = np.add.reduceat(table[element[at]], begin, axis=0)
+        lengths = common[able + 1] - common[able]
+        ends, first = np.cumsum(lengths), 0
+        while first < len(able):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + CELLS // len(centres), "right")))
+            begin = ends[first:last] - lengths[first:last] - before
+            at = np.arange(ends[last - 1] - before) + np.repeat(common[able[first:last]] - begin, lengths[first:last])
+            total[first:last] = np.add.reduceat(table[element[at]], begin, axis=0)
+            first = last
         similar = 100 * total >= percent * (size[able][:, None] + size[centres] - total)
         row, column = np.nonzero(similar)
         a.append(able[row])
@@ -126,8 +132,9 @@ def linked(h: np.ndarray, bounds: np.ndarray, percent: int = LEAST_PERCENT) -> n
         likeness = np.add.reduceat(weight[element], np.minimum(common[able], len(element) - 1)) / size[able] if len(element) else size[able]
         centre = able[np.argmax(likeness)]
         rest = able[~compare(np.array([centre]))[:, 0]]
-        for first in range(0, len(rest), CENTRES):
-            compare(rest[first : first + CENTRES])
+        at_once = max(1, min(CENTRES, CELLS // max(width + 1, len(able))))
+        for first in range(0, len(rest), at_once):
+            compare(rest[first : first + at_once])
     return roots(n, np.concatenate([*a, [0]]).astype(int), np.concatenate([*b, [0]]).astype(int))
 
 
@@ -145,6 +152,31 @@ def _link(table: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": ids[apart], "b": ids[out[apart]]})
 
 
+def in_parts(crowd: DataFrame, index: DataFrame, compare: Callable[[DataFrame], DataFrame], tile_shingles: int) -> DataFrame:
+    """Links of clusters too large for one task; ``crowd`` has doc_id, n_shingles, component and size of each member."""
+    many = lambda size: F.ceil(size * 2 / tile_shingles).cast("int")
+    part = lambda parts: F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+    keys = index.join(crowd, "doc_id")
+    meets = keys.join(keys.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("component", "doc_id").agg(F.sum("n").alias("n"))
+    centres = settled(meets.groupBy("component").agg(F.max_by("doc_id", F.struct("n", -F.col("doc_id"))).alias("centre")))
+
+    parts = many(F.col("size"))
+    held = F.explode(F.when(F.col("doc_id") == F.col("centre"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(part(parts))))
+    first = settled(compare(crowd.join(centres, "component").select("doc_id", "component", held.alias("part")).select("doc_id", F.xxhash64("component", "part").alias("cluster"))))
+
+    root = connected(first).select(F.col("node").alias("doc_id"), F.col("component").alias("root"))
+    reached = settled(crowd.join(root, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+    middle = reached.join(centres, "component").where("doc_id = centre").select("component", F.col("root").alias("middle"))
+    reached = reached.join(middle, "component").withColumn("left_over", F.col("root") != F.col("middle"))
+    sizes = reached.groupBy("component").agg(many(F.coalesce(F.sum(F.when(F.col("left_over"), F.col("n_shingles"))), F.lit(0))).alias("rest"), many(F.coalesce(F.sum(F.when(~F.col("left_over"), F.col("n_shingles"))), F.lit(0))).alias("joined"))
+    own = F.when(F.col("left_over"), part(F.col("rest"))).otherwise(F.col("rest") + part(F.col("joined")))
+    # Parts left over meet all parts, the others meet only those left over.
+    others = F.sequence(F.lit(0), F.col("rest") - 1 + F.when(F.col("left_over"), F.col("joined")).otherwise(0))
+    tiles = F.explode(F.transform(others, lambda j: F.struct(F.least("own", j).alias("i"), F.greatest("own", j).alias("j"))))
+    dealt = reached.join(sizes.where("rest > 0"), "component").withColumn("own", own).select("doc_id", "component", tiles.alias("tile"))
+    return first.unionAll(compare(dealt.select("doc_id", F.xxhash64("component", "tile").alias("cluster"))))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = LEAST_PERCENT, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): n_shingles, component_id and kept, true for the smallest id.
 
@@ -156,19 +188,20 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = LEAS
     firsts = signed.join(apart, ["d1", "d2"]).where("doc_id = first").dropDuplicates(["d1", "d2"])
     index = firsts.select("doc_id", F.explode("keys").alias("key"))
     meeting = index.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key", "low")
-    clusters = settled(connected(index.join(meeting, "key").where("doc_id > low").select(F.col("doc_id").alias("a"), F.col("low").alias("b"))))
-    members = firsts.select("doc_id", "n_shingles", "d1", "d2").join(clusters.withColumnRenamed("node", "doc_id"), "doc_id")
-    tiles = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") * 2 / tile_shingles).alias("tiles")).where("tiles > 1")
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("tiles", F.lit(1)))
-    tile = F.explode(F.transform(F.sequence(F.lit(0), F.coalesce("tiles", F.lit(1)) - 1), lambda j: F.struct(F.least(part, j).alias("i"), F.greatest(part, j).alias("j"))))
-    dealt = members.join(tiles, "component", "left").select("doc_id", "component", "tiles", tile.alias("tile"))
-    groups = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    dealt = dealt.select(
-        "doc_id", F.xxhash64("component", "tile").alias("cluster"),
-        F.when(F.col("tiles").isNull(), F.pmod(F.xxhash64("component"), F.lit(int(groups) * 8))).otherwise(F.xxhash64("component", "tile")).alias("group"),
-    )
-    texts = docs.where("doc_id IS NOT NULL").join(dealt, "doc_id")
-    links = texts.groupBy("group").applyInArrow(lambda table: _link(table, shingle, percent), "a long, b long")
+    clusters = connected(index.join(meeting, "key").where("doc_id > low").select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
+    members = settled(firsts.select("doc_id", "n_shingles").join(clusters.withColumnRenamed("node", "doc_id"), "doc_id"))
+    large = members.groupBy("component").agg(F.sum("n_shingles").alias("size")).where(F.col("size") * 2 > tile_shingles)
+    crowd = settled(members.join(large, "component"))
+
+    def compare(dealt: DataFrame, group: Column = F.col("cluster")) -> DataFrame:
+        texts = docs.where("doc_id IS NOT NULL").join(dealt.withColumn("group", group), "doc_id")
+        return texts.groupBy("group").applyInArrow(lambda table: _link(table, shingle, percent), "a long, b long")
+
+    groups = 8 * (int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + (members.agg(F.sum("n_shingles")).first()[0] or 0) // tile_shingles)
+    small = members.join(crowd, "doc_id", "left_anti").select("doc_id", F.xxhash64("component").alias("cluster"))
+    links = compare(small, F.pmod("cluster", F.lit(groups)))
+    if not crowd.isEmpty():
+        links = links.unionAll(in_parts(crowd, index, compare, tile_shingles))
     found = connected(links).select(F.col("node").alias("first"), "component")
     whole = apart.join(found, "first", "left").select("d1", "d2", F.coalesce("component", "first").alias("component_id"))
     return signed.join(whole, ["d1", "d2"], "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
