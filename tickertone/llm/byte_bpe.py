@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickertone.llm.exchange import answered, carried, in_numbers
+from tickertone.llm.exchange import carried, numbered
 from tickertone.llm.repeats import packed, unpacked
 from tickertone.llm.staging import text_bytes
 from tickertone.llm.text import BYTE_VALUES, RangeHashes, utf8
@@ -95,50 +95,70 @@ def by_position(found: pa.ListArray, places: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(taken.offsets.to_numpy()[starts] - taken.offsets[0].as_py(), pa.int32()), taken.flatten())
 
 
-def for_shards(words: pa.Array, shards: int) -> dict[str, pa.Array]:
+def in_bytes(places: pa.ListArray, words: list[str]) -> tuple[dict[str, pa.ListArray], pa.Array]:
+    """Numbers as four lists of bytes, small for frequent words, which compress to half of whole numbers; and the words in order."""
+    flat = places.flatten().to_numpy()
+    order = np.argsort(-np.bincount(flat, minlength=len(words)), kind="stable")
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order))
+    digits = rank[flat].view(np.uint8).reshape(-1, 4)
+    return {f"byte{k}": pa.ListArray.from_arrays(places.offsets, pa.array(np.ascontiguousarray(digits[:, k]))) for k in range(4)}, pa.array(words, pa.string()).take(pa.array(order))
+
+
+def from_bytes(block: pa.Table) -> pa.ListArray:
+    """The numbers that ``in_bytes`` took apart."""
+    parts = [block[f"byte{k}"].combine_chunks() for k in range(4)]
+    flat = np.ascontiguousarray(np.stack([p.flatten().to_numpy() for p in parts], 1)).view(np.uint32).ravel()
+    return pa.ListArray.from_arrays(parts[0].offsets, pa.array(flat.astype(np.int32)))
+
+
+def for_shards(words: pa.Array, shards: int) -> list[bytes | None]:
     """Words with their numbers, packed for each shard; equal words go to the same one."""
     data, offsets = utf8(words)
-    shard = (RangeHashes(BYTE_VALUES[data]).of(offsets[:-1], offsets[1:]) % np.uint64(shards)).astype(np.int32)
-    order = np.argsort(shard, kind="stable")
-    starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
-    parts = np.split(order, starts[1:]) if len(starts) else []
-    return {
-        "shards": pa.array(shard[order][starts], pa.int32()),
-        "sent": pa.array([packed({"number": p.astype(np.int32), "word": words.take(pa.array(p))}) for p in parts], pa.binary()),
-    }
+    shard = (RangeHashes(BYTE_VALUES[data]).of(offsets[:-1], offsets[1:]) % np.uint64(shards)).astype(np.int64)
+    parts = np.split(np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard, minlength=shards))[:-1])
+    return [packed({"step": np.diff(p, prepend=0).astype(np.int32), "word": words.take(pa.array(p))}) if len(p) else None for p in parts]
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """The columns of ``docs`` other than the text, with the token ids of each whole text.
 
     ``vocabulary`` is a file of tokens in base 64 with their ranks, which are also their ids.
+    ``docs`` must give its rows in the same order whenever a part of it is computed again, as
+    tables read from files do: blocks are kept in the shuffle alone, since they are large.
     """
     with open(vocabulary, "rb") as f:
         shipped = docs.sparkSession.sparkContext.broadcast(f.read())
     rows, others = carried(docs, text, {ids})
     shards = LEAST_SHARDS + text_bytes(rows) // SHARD_BYTES
 
-    def split(block: pa.RecordBatch) -> tuple[dict, dict]:
-        places, distinct = numbered_words(block["text"])
-        return {"row": block["row"], "places": places}, for_shards(pa.array(distinct, pa.string()), shards)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, piece in numbered(batches):
+            places, distinct = in_bytes(*numbered_words(piece["text"]))
+            parts = [packed({"row": piece["row"], **places}), *for_shards(distinct, shards)]
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([parts], pa.list_(pa.binary()))], names=["block", "parts"])
 
     def encoded(asked: pa.Table) -> pa.Table:
         parts = [unpacked(p) for p in asked["sent"].to_pylist()]
         table = pa.concat_tables(p.select(["word"]) for p in parts)["word"].combine_chunks().dictionary_encode()
         found = encode_words(encoder(shipped.value), table.dictionary.to_pylist())
         ends = np.cumsum([len(p) for p in parts])
-        answers = [packed({"number": p["number"], "ids": found.take(table.indices.slice(end - len(p), len(p)))}) for p, end in zip(parts, ends, strict=True)]
-        return pa.table({"block": asked["block"], "number": asked["shard"], "answer": pa.array(answers, pa.binary())})
+        answers = [packed({"step": p["step"], "ids": found.take(table.indices.slice(end - len(p), len(p)))}) for p, end in zip(parts, ends, strict=True)]
+        return pa.table({"block": asked["block"], "answer": pa.array(answers, pa.binary())})
 
     def put_together(block: pa.Table, found: pa.Table) -> pa.Table:
-        lists = [unpacked(p) for p in found["answer"].to_pylist()] or [pa.table({"number": pa.array([], pa.int32()), "ids": pa.array([], pa.list_(pa.int32()))})]
-        lists = pa.concat_tables(lists).combine_chunks().sort_by("number")
-        return pa.table({"row": block["row"], "ids": by_position(lists["ids"].combine_chunks(), block["places"].combine_chunks())})
-
-    blocks = in_numbers(rows, split, "shards array<int>, sent array<binary>")
-    asked = blocks.select("block", F.explode(F.arrays_zip("shards", "sent")).alias("part")).select("block", F.col("part.shards").alias("shard"), "part.sent")
-    answers = asked.groupBy("shard").applyInArrow(encoded, "block long, number int, answer binary")
-    found = answered(blocks, answers, put_together, T.StructType([rows.schema["row"], T.StructField("ids", IDS)]))
+        rows = unpacked(block["parts"][0][0].as_py())
+        lists = [unpacked(p) for p in found["answer"].to_pylist()]
+        number = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(p["step"].to_numpy()) for p in lists)])
+        ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(p["ids"].combine_chunks() for p in lists)]).take(pa.array(np.argsort(number)))
+        return pa.table({"row": rows["row"], "ids": by_position(ids, from_bytes(rows))})
+
+    blocks = rows.mapInArrow(split, "block long, parts array<binary>").repartition("block")
+    # Both uses read the same columns, and an outer explode adds no filter, so that Spark shuffles the blocks once and reuses them.
+    asked = blocks.select("block", F.posexplode_outer("parts").alias("shard", "sent")).where("shard > 0 AND sent IS NOT NULL")
+    answers = asked.groupBy("shard").applyInArrow(encoded, "block long, answer binary")
+    found = blocks.select(F.col("block").alias("block"), "parts").groupBy("block").cogroup(answers.groupBy("block"))
+    found = found.applyInArrow(put_together, T.StructType([rows.schema["row"], T.StructField("ids", IDS)]))
     return found.select(*(F.col("row").getField(c).alias(c) for c in others), F.col("ids").alias(ids))
 
 

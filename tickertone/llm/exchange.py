@@ -31,6 +31,11 @@ def carried(docs: DataFrame, text: str, added: set[str]) -> tuple[DataFrame, lis
     return docs.select(F.struct(F.lit(True).alias("_"), *(F.col(f"`{c}`") for c in others)).alias("row"), F.col(f"`{text}`").alias("text")), others
 
 
+def numbered(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A partition's blocks, each with a number that no other partition gives."""
+    yield from enumerate(pieces(batches, limit=size), TaskContext.get().partitionId() << 32)
+
+
 def in_numbers(rows: DataFrame, work: Callable[[pa.RecordBatch], tuple[dict, dict]], values: str, size: int = BLOCK_BYTES) -> DataFrame:
     """Blocks of ``rows``: ``block``, ``rows`` (packed) and the columns ``values`` declares, one list for each block.
 
@@ -38,12 +43,11 @@ def in_numbers(rows: DataFrame, work: Callable[[pa.RecordBatch], tuple[dict, dic
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for number, piece in enumerate(pieces(batches, limit=size)):
+        for number, piece in numbered(batches, size):
             columns, lists = work(piece)
             whole = lambda v: pa.LargeListArray.from_arrays(pa.array([0, len(v)], pa.int64()), v).cast(pa.list_(v.type))
             yield pa.RecordBatch.from_pydict({
-                "block": pa.array([first + number], pa.int64()), "rows": pa.array([packed(columns)], pa.binary()),
+                "block": pa.array([number], pa.int64()), "rows": pa.array([packed(columns)], pa.binary()),
                 **{name: whole(v) for name, v in lists.items()},
             })
 
