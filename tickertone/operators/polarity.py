@@ -9,7 +9,7 @@ of speech 'RB') are modifiers. The text is scored as a mean over phrases:
   word's, multiplied by the intensity of the modifier before it and clamped to
   [-1, 1];
 * a negator just before a phrase multiplies its polarity by ``NEGATION`` and
-  inverts the intensity it applies;
+  inverts the intensity it applies (0 stays 0);
 * each '!' right after a phrase multiplies its polarity by ``EXCLAMATION``
   (clamped);
 * the polarity of a text is the mean over its phrases, 0.0 without any.
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.joins import broadcast_if_small
+from tickertone.functions.numeric import safe_divide
 from tickertone.operators.records import RECORD_GROUP
 
 #: Model label of the polarity scorer.
@@ -80,7 +81,7 @@ def polarity_records(clean: DataFrame, words: DataFrame) -> DataFrame:
     # The negator sits before the phrase's first word: before the modifier, or before the word itself.
     negated = F.when(after_modifier, F.coalesce(_negator(F.col("t.p2")), F.lit(False))).otherwise(
         F.coalesce(_negator(F.col("t.p1")), F.lit(False)))
-    intensity = F.when(negated, F.lit(1.0) / F.col("_p1i")).otherwise(F.col("_p1i"))
+    intensity = F.when(negated, F.coalesce(safe_divide(F.lit(1.0), F.col("_p1i")), F.lit(0.0))).otherwise(F.col("_p1i"))
     base = F.when(after_modifier, _clamp(F.col("polarity") * intensity)).otherwise(F.col("polarity"))
     bangs = F.when(F.startswith(F.col("t.n1"), F.lit("!")), F.length("t.n1")).otherwise(0)
     scored = joined.select(

@@ -98,6 +98,18 @@ def monthly_signals(mentions: DataFrame) -> DataFrame:
     return signals_from_partials(monthly_partials(mentions))
 
 
+def totals_so_far(signals: DataFrame) -> DataFrame:
+    """Monthly signals whose community totals span only the months up to and including each row's own.
+
+    Eligibility then rests on what was known at the month's end.
+    """
+    past = Window.partitionBy("model", "subreddit", "ticker").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return signals.withColumns({
+        "total_mentions_sub": F.sum("mentions").over(past).cast("long"),
+        "total_sentiment_sub": F.sum(F.col("mentions") * F.col("sentiment")).over(past),
+    })
+
+
 def community_ticker_totals(mentions: DataFrame) -> DataFrame:
     """Whole-period mentions and summed sentiment per (model, community, ticker)."""
     weight = F.col("weight") if "weight" in mentions.columns else F.lit(1)

@@ -11,7 +11,7 @@ windows instead of a loop. For holding month m with first trading day d0:
 
 The move from one month's last close to the next month's first close is not
 earned (each month restarts from its own entry prices), a holding without a
-close on d0 loses its share of the capital, and a month without trading days
+close on d0, or with a close of 0, loses its share of the capital, and a month without trading days
 passes the capital on unchanged. All tables here are small (picks and the
 prices of held tickers), and every window is partitioned by the portfolio key.
 """
@@ -175,7 +175,7 @@ def _daily_growth(schedule: DataFrame, window: DataFrame, keys: list[str], missi
         terms = (
             holdings.join(closes, [*keys, "ticker", "holding_month"])
             .select(*keys, "trade_date",
-                    (F.col("position_weight") * F.col("close") / F.col("entry_close")).alias("term"))
+                    safe_divide(F.col("position_weight") * F.col("close"), F.col("entry_close")).alias("term"))
         )
         sums = terms.groupBy(*keys, "trade_date").agg(F.sum("term").alias("g"))
         return days.join(sums, [*keys, "trade_date"], "left").select(
@@ -195,7 +195,7 @@ def _daily_growth(schedule: DataFrame, window: DataFrame, keys: list[str], missi
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         terms = grid.select(*keys, "holding_month", "trade_date",
-                            (F.col("position_weight") * carried / F.col("entry_close")).alias("term"))
+                            safe_divide(F.col("position_weight") * carried, F.col("entry_close")).alias("term"))
         sums = terms.groupBy(*keys, "holding_month", "trade_date").agg(F.sum("term").alias("g"), F.count(F.lit(1)).alias("n"))
         return days.join(sums, [*keys, "holding_month", "trade_date"], "left").select(
             *keys, "holding_month", "trade_date",
@@ -258,7 +258,7 @@ def position_shares(holdings: DataFrame, capital_table: DataFrame, keys: Sequenc
     keys = list(keys)
     return holdings.join(capital_table.select(*keys, "holding_month", "start_capital"), [*keys, "holding_month"], "left").select(
         *keys, "holding_month", "ticker",
-        (F.col("start_capital") * F.col("position_weight") / F.col("entry_close")).alias("shares"),
+        safe_divide(F.col("start_capital") * F.col("position_weight"), F.col("entry_close")).alias("shares"),
     )
 
 
@@ -389,3 +389,32 @@ def monthly_excess_returns(capital_table: DataFrame, growth: DataFrame, prices:
         )
         .withColumn("excess", F.col("portfolio_return") - F.col("benchmark_return"))
     )
+
+
+def risk_report(curve: DataFrame, group: Sequence[str] = ("model",), benchmarks: Sequence[str] = BENCHMARKS) -> DataFrame:
+    """Volatility of each portfolio and benchmark, and the portfolio's beta and correlation with it.
+
+    A daily return is a value over the series' value on the aligned date before, minus 1. Each
+    pair uses the ``days`` on which both have one. Volatility is the sample standard deviation,
+    not annualised. With fewer than two days, or where a variance is 0, there is no figure.
+    """
+    group = _require_group(group)
+    before = F.lag("value").over(Window.partitionBy(*group, "series").orderBy("date"))
+    returns = curve.select(*group, "series", "date", (safe_divide(F.col("value"), before) - 1).alias("earned"))
+    benchmark = F.col("series").isin(list(benchmarks))
+    funds = returns.where(benchmark).withColumnsRenamed({"series": "benchmark", "earned": "fund"})
+    pairs = returns.where(~benchmark).join(funds, [*group, "date"])
+    both = F.col("earned").isNotNull() & F.col("fund").isNotNull()
+    x, y = F.when(both, F.col("earned")), F.when(both, F.col("fund"))
+    enough = F.col("days") > 1
+    return (
+        pairs.groupBy(*group, "series", "benchmark")
+        .agg(F.count_if(both).alias("days"), F.stddev_samp(x).alias("_x"), F.stddev_samp(y).alias("_y"), F.covar_samp(x, y).alias("_xy"))
+        .select(
+            *group, "series", "benchmark", "days",
+            F.when(enough, F.col("_x")).alias("volatility"),
+            F.when(enough, F.col("_y")).alias("benchmark_volatility"),
+            F.when(enough, safe_divide(F.col("_xy"), F.col("_y") * F.col("_y"))).alias("beta"),
+            F.when(enough, safe_divide(F.col("_xy"), F.col("_x") * F.col("_y"))).alias("correlation"),
+        )
+    )

@@ -1,8 +1,8 @@
 """Jobs that value the dictionary portfolios on daily prices and compare them with funds.
 
-Each job first writes the dictionary weights as a stage table under the shared
-folder and continues from it, so the valuation's many small joins never
-re-run the comment pass. Portfolios are keyed by (model, subreddit).
+The jobs share one stored table of monthly signals for each input, so only the first of
+them reads the comments. Each writes its weights as a stage table under the shared folder and
+continues from it. Portfolios are keyed by (model, subreddit).
 """
 
 from __future__ import annotations
@@ -13,25 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators import valuation as V
-from tickertone.operators.signals import TOP_K, eligible_signals, top_picks
+from tickertone.operators.dictionary import DICTIONARY_MODEL
+from tickertone.operators.polarity import POLARITY_MODEL
+from tickertone.operators.signals import TOP_K, eligible_signals, top_picks, totals_so_far
+from tickertone.operators.valence import VALENCE_MODEL
 from tickertone.operators.weights import smoothed_weights
-from tickertone.plans import common
-from tickertone.plans.signal_jobs import write_picks_table, write_signal_table, write_weights_table
+from tickertone.plans import common, stored
+from tickertone.plans.signal_jobs import write_picks_table, write_weights_table
 from tickertone.session import output_dir, shared_dir
 
+CURVES_SCHEMA = "series string, date date, value double, growth double, model string"
 KEYS = ["model", "subreddit"]
 GROUP = ["model"]
 COMMUNITIES = ("stocks", "wallstreetbets")
 
 
 def _weights(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    # Staged like the flagship: signals, picks and weights are each written and
-    # read back, so every window stage starts from a small materialised table.
-    folder = output_dir(spark, job)
-    eligible = eligible_signals(common.dictionary_signals(spark, data_dir))
-    signals = write_signal_table(eligible, folder, spark)
-    picks = write_picks_table(top_picks(signals), folder, spark)
-    return write_weights_table(smoothed_weights(picks), folder, spark)
+    return write_weights_table(stored.weights_of(stored.dictionary_signals(spark, data_dir)), output_dir(spark, job), spark)
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +106,51 @@ def _curves(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
 
 def dictionary_portfolio_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both community portfolios and the four funds on aligned dates, rebased to 1, written per model."""
-    folder = output_dir(spark, "dictionary_portfolio_curves")
-    curves = _curves(spark, data_dir, "dictionary_portfolio_curves")
-    path = os.path.join(folder, "curves")
-    curves.select("model", "series", "date", "value", "growth").write.mode("overwrite").partitionBy("model").parquet(path)
-    return spark.read.parquet(path).select("model", "series", "date", "value", "growth")
+    return _written_curves(spark, _curves(spark, data_dir, "dictionary_portfolio_curves"), "dictionary_portfolio_curves")
+
+
+def _written_curves(spark: SparkSession, curves: DataFrame, job: str) -> DataFrame:
+    path = os.path.join(output_dir(spark, job), "curves")
+    curves.select("model", "series", "date", "value", "growth").write.partitionBy("model").parquet(path)
+    return spark.read.schema(CURVES_SCHEMA).parquet(path).select("model", "series", "date", "value", "growth")
+
+
+def three_model_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns of all three scorers' portfolios beside each fund's: does any scorer beat the market?
+
+    Writes the weights and the curves of all models. A portfolio without any value keeps its rows, with nulls.
+    """
+    weights = write_weights_table(stored.weights_of(stored.three_model_signals(spark, data_dir)), output_dir(spark, "three_model_backtest"), spark)
+    shared_dir(spark)
+    values = V.value_portfolios(weights, _prices(spark, data_dir), KEYS)["values"].checkpoint()
+    curves = _written_curves(spark, V.curves(values, _prices(spark, data_dir), "subreddit", GROUP, portfolios=COMMUNITIES), "three_model_backtest")
+    expected = [(m, s, b) for m in (DICTIONARY_MODEL, VALENCE_MODEL, POLARITY_MODEL) for s in COMMUNITIES for b in V.BENCHMARKS]
+    rows = spark.createDataFrame(expected, "model string, series string, benchmark string")
+    return rows.join(V.return_summary(curves, COMMUNITIES, GROUP), ["model", "series", "benchmark"], "left")
+
+
+def lookahead_bias_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly growth with eligibility judged on the whole period, and only on the months up to each one.
+
+    The first run knows at each month's end which tickers will be talked about later; the
+    difference to the second is what that look-ahead adds to the back-test.
+    """
+    signals = stored.dictionary_signals(spark, data_dir)
+    runs = signals.withColumn("model", F.lit("full")).unionByName(totals_so_far(signals).withColumn("model", F.lit("known")))
+    weights = write_weights_table(stored.weights_of(runs), output_dir(spark, "lookahead_bias_report"), spark)
+    capital = V.value_portfolios(weights, _prices(spark, data_dir), KEYS)["capital"]
+    of_run = lambda run, column: F.max(F.when(F.col("model") == run, F.col(column)))
+    return capital.groupBy("subreddit", "holding_month").agg(
+        of_run("full", "growth").alias("full_growth"), of_run("known", "growth").alias("known_growth"),
+        of_run("full", "end_capital").alias("full_capital"), of_run("known", "end_capital").alias("known_capital"),
+    )
+
+
+def portfolio_risk_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's daily volatility, and its beta and correlation with each fund."""
+    risk = V.risk_report(_curves(spark, data_dir, "portfolio_risk_report"), GROUP)
+    expected = spark.createDataFrame([(s, b) for s in COMMUNITIES for b in V.BENCHMARKS], "series string, benchmark string")
+    return expected.join(risk.drop("model"), ["series", "benchmark"], "left").withColumn("days", F.coalesce("days", F.lit(0)))
 
 
 def benchmark_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +190,7 @@ def monthly_excess_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothing_sweep_job(spark: SparkSession, data_dir: str, alphas=(0.25, 1.0, 4.0, 16.0, 64.0)) -> DataFrame:
     """Total return of each community portfolio for several smoothing α over the same picks."""
-    picks = write_picks_table(common.dictionary_picks(spark, data_dir), output_dir(spark, "smoothing_sweep"), spark)
+    picks = write_picks_table(top_picks(eligible_signals(stored.dictionary_signals(spark, data_dir))), output_dir(spark, "smoothing_sweep"), spark)
     swept = picks.withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in alphas])))
     weights = smoothed_weights(swept, alpha="alpha", max_tickers=TOP_K, group=["alpha"] + ["model", "subreddit", "year", "month"])
     keys = ["alpha"] + KEYS
