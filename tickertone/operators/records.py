@@ -101,11 +101,13 @@ def score_records(clean: DataFrame, universe: DataFrame | None = None, words: Da
     return records
 
 
-def rows_with_records(clean: DataFrame, records: DataFrame) -> DataFrame:
-    """Give every clean row (copies included) its record's results.
+def rows_with_records(clean: DataFrame, records: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Give every clean row (copies included) its record's results, beside its own columns ``carried``.
 
-    An equi-join on the record key: both sides hash-partition on it, and
+    An equi-join on the record key, in which nulls equal each other: both sides hash-partition on it, and
     adaptive execution splits a hot key's partition across tasks.
     """
-    rows = clean.select(*RECORD_GROUP)
-    return rows.join(records.drop("copies"), on=RECORD_GROUP, how="inner")
+    rows = clean.select(*RECORD_GROUP, *carried).alias("rows")
+    found = records.drop("copies").alias("found")
+    same = [F.col(f"rows.{c}").eqNullSafe(F.col(f"found.{c}")) for c in RECORD_GROUP]
+    return rows.join(found, same).select("rows.*", *(F.col(f"found.{c}") for c in found.columns if c not in RECORD_GROUP))

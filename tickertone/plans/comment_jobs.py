@@ -14,7 +14,7 @@ from tickertone.operators import comments as C
 from tickertone.plans.common import clean_rows
 from tickertone.session import output_dir, source_output_dir
 from tickertone.sources.files import read_comments_json, write_comments_json
-from tickertone.sources.tables import read_forum_comments
+from tickertone.sources.tables import read_forum_comments, read_table
 from tickertone.streaming.tables import committed_versions, read_version, write_version
 
 
@@ -58,11 +58,12 @@ def sample_comments_bernoulli_job(spark: SparkSession, data_dir: str) -> DataFra
 def extract_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extraction job: clean, draw a seeded 7% sample, write gzip JSON lines.
 
-    The dump is scanned with its declared schema; the sample replaces earlier
+    The dump is scanned with the eight declared fields of a dump record; the sample replaces earlier
     output and is returned as read back from the written files.
     """
     out = output_dir(spark, "extract_comments")
-    sample = C.bernoulli_sample(C.keep_clean(read_forum_comments(spark, data_dir)))
+    dump = read_table(spark, data_dir, "forum_comments", schemas.RAW_COMMENT_JSON)
+    sample = C.bernoulli_sample(C.keep_clean(dump))
     write_comments_json(sample.select(*schemas.EXTRACTED_COMMENTS.fieldNames()), out)
     return read_comments_json(spark, out, schemas.EXTRACTED_COMMENTS)
 

@@ -19,6 +19,7 @@ from tickertone.operators.dictionary import DICTIONARY_MODEL
 from tickertone.operators.polarity import POLARITY_MODEL, polarity_records
 from tickertone.operators.records import RECORD_GROUP, rows_with_records, score_records
 from tickertone.operators.reports import model_pick_agreement, sampled_signal_error
+from tickertone.operators.scorers import Scorer, mean_word_values, scorer_signals
 from tickertone.operators.valence import VALENCE_MODEL, valence_records
 from tickertone.operators.weights import smoothed_weights
 from tickertone.plans import common
@@ -96,6 +97,16 @@ def three_model_portfolio_weights_job(spark: SparkSession, data_dir: str) -> Dat
     return write_weights_table(three_model_weights(spark, data_dir), folder, spark)
 
 
+def custom_scorer_weights_job(spark: SparkSession, data_dir: str, scorer: Scorer = mean_word_values, words: DataFrame | None = None, model: str = "custom") -> DataFrame:
+    """Weights of portfolios built with the caller's own scorer and word list, written as CSV under ``model``.
+
+    Without a word list, the valence words and their mean ratings are used.
+    """
+    words = words if words is not None else read_valence_words(spark, data_dir).select("token", "mean_valence")
+    signals = scorer_signals(common.clean_rows(spark, data_dir), common.universe(spark, data_dir), scorer, words, model)
+    return write_weights_table(smoothed_weights(S.top_picks(S.eligible_signals(signals))), output_dir(spark, "custom_scorer_weights"), spark)
+
+
 def model_pick_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per community and month, how far each pair of scorers agree on picks and weights."""
     folder = output_dir(spark, "model_pick_agreement")

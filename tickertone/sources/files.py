@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickertone import schemas
+from tickertone.operators.signals import score_order
 
 
 def write_stage_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a stage table as header CSV, one folder per model (``model=<name>``).
 
-    Rows are sorted within each file by the table's key for readable output;
+    Within each file rows stand by month, scored ones best first, others by ticker;
     overwrite mode replaces the earlier output of the same job.
     """
-    sort_cols = [c for c in ("subreddit", "year", "month", "ticker") if c in df.columns]
+    sort_cols = [F.col(c) for c in ("model", "subreddit", "year", "month") if c in df.columns]
+    if "monthly_mention_sentiment_score" in df.columns:
+        sort_cols += score_order()
+    elif "ticker" in df.columns:
+        sort_cols.append(F.col("ticker"))
     (
         df.sortWithinPartitions(*sort_cols)
         .write.mode(mode)

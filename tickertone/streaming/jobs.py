@@ -22,8 +22,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickertone import schemas
 from tickertone.functions.joins import broadcast_if_small
@@ -63,13 +64,15 @@ def comment_stream(spark: SparkSession, source: str, files_per_batch: int = 1000
     )
 
 
-def _run(writer, available_now: bool = True, processing_time: str | None = None) -> None:
+def _run(writer, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream. A continuous run goes on until the caller stops the returned query; else it has ended."""
     if available_now:
         query = writer.trigger(availableNow=True).start()
     else:
         query = writer.trigger(processingTime=processing_time or "1 minute").start()
     if available_now:
         query.awaitTermination()
+    return query
 
 
 def _job_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -83,7 +86,7 @@ def _dump_source(data_dir: str) -> str:
 # ------------------------------------------------------------ clean comments
 
 def start_clean_comments(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         files_per_batch: int = 1000, available_now: bool = True) -> None:
+                         files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Append the clean comments of arriving dump files to a table partitioned by year and month."""
     clean = keep_clean(comment_stream(spark, source, files_per_batch)).select(*CLEAN_COLUMNS)
     writer = (
@@ -91,7 +94,7 @@ def start_clean_comments(spark: SparkSession, source: str, out: str, checkpoint:
         .option("path", out).option("checkpointLocation", checkpoint)
         .partitionBy("year", "month")
     )
-    _run(writer, available_now)
+    return _run(writer, available_now)
 
 
 def read_clean_sink(spark: SparkSession, out: str) -> DataFrame:
@@ -128,7 +131,7 @@ def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def start_ticker_mentions(spark: SparkSession, source: str, data_dir: str, out: str, checkpoint: str,
-                          files_per_batch: int = 1000, available_now: bool = True) -> None:
+                          files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Turn arriving comments into scored mention rows, one output folder per micro-batch."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         universe, words = _lookups(batch.sparkSession, data_dir)
@@ -141,7 +144,7 @@ def start_ticker_mentions(spark: SparkSession, source: str, data_dir: str, out:
 
     writer = comment_stream(spark, source, files_per_batch).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    return _run(writer, available_now)
 
 
 def stream_ticker_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +158,7 @@ def stream_ticker_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------- monthly signals
 
 def start_monthly_signals(spark: SparkSession, source: str, data_dir: str, state: str, checkpoint: str,
-                          files_per_batch: int = 1000, available_now: bool = True) -> None:
+                          files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Keep per-month mention counts and sentiment sums up to date as comments arrive.
 
     Each micro-batch's sums are added to the newest state version and written
@@ -173,7 +176,7 @@ def start_monthly_signals(spark: SparkSession, source: str, data_dir: str, state
 
     writer = comment_stream(spark, source, files_per_batch).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    return _run(writer, available_now)
 
 
 def _schema(spark: SparkSession, ddl: str):
@@ -213,7 +216,7 @@ def daily_ticker_counts(comments: DataFrame, universe: DataFrame, late_after_day
 
 
 def start_daily_ticker_counts(spark: SparkSession, source: str, data_dir: str, table: str, checkpoint: str,
-                              files_per_batch: int = 1000, available_now: bool = True) -> None:
+                              files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Add the counts of every micro-batch to a keyed table; a replayed batch writes the same version again."""
     universe = broadcast_if_small(symbol_universe(read_symbol_listings(spark, data_dir)))
     schema = "day date, subreddit string, ticker string, mentions bigint"
@@ -227,7 +230,7 @@ def start_daily_ticker_counts(spark: SparkSession, source: str, data_dir: str, t
         write_version(counts, table, batch_id)
 
     writer = comment_stream(spark, source, files_per_batch).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    return _run(writer, available_now)
 
 
 def stream_daily_ticker_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,10 +243,81 @@ def stream_daily_ticker_counts_job(spark: SparkSession, data_dir: str) -> DataFr
     return result if result is not None else spark.createDataFrame([], schema)
 
 
+# --------------------------------------------------------- trending tickers
+
+_WEEKS_SCHEMA = "subreddit string, week date, ticker string, mentions bigint, sentiment_sum double"
+
+
+def weekly_mentions(comments: DataFrame, universe: DataFrame, words: DataFrame) -> DataFrame:
+    """Mentions and summed tone per community, week of creation (its Monday) and ticker.
+
+    Comments whose creation time can't be read count nowhere. Sums of several batches add up.
+    """
+    clean = keep_clean(comments)
+    records = score_records(clean, universe, words).where(F.size("tickers") > 0)
+    rows = rows_with_records(clean, records, ("created_utc",))
+    week = F.trunc(utc_date_from_micros(creation_micros(F.col("created_utc"))), "week")
+    mentions = rows.select("subreddit", week.alias("week"), F.explode("tickers").alias("ticker"), "sentiment").where("week IS NOT NULL")
+    return mentions.groupBy("subreddit", "week", "ticker").agg(F.count("*").alias("mentions"), F.sum("sentiment").alias("sentiment_sum"))
+
+
+def trending_tickers(weeks: DataFrame, top: int = 10) -> DataFrame:
+    """Tickers whose mentions rose most on the calendar week before, for each community and week.
+
+    A community's first week has nothing to compare with and is left out.
+    """
+    series = Window.partitionBy("subreddit", "ticker").orderBy("week")
+    adjacent = F.lag("week").over(series) == F.date_sub("week", 7)
+    first = weeks.groupBy("subreddit").agg(F.min("week").alias("first"))
+    risen = (
+        weeks.withColumn("previous_mentions", F.coalesce(F.when(adjacent, F.lag("mentions").over(series)), F.lit(0)))
+        .join(first, "subreddit")
+        .where("week > first AND mentions > previous_mentions")
+    )
+    order = Window.partitionBy("subreddit", "week").orderBy((F.col("mentions") - F.col("previous_mentions")).desc(), "ticker")
+    return risen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        "subreddit", "week", "rank", "ticker", "mentions", "previous_mentions", (F.col("sentiment_sum") / F.col("mentions")).alias("sentiment")
+    )
+
+
+def start_weekly_mentions(spark: SparkSession, source: str, data_dir: str, state: str, checkpoint: str,
+                          files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
+    """Keep weekly mention counts up to date as comments arrive; late ones add to their own week.
+
+    With ``available_now`` false the run is continuous: watch and stop it by the returned query,
+    read ``current_trends`` meanwhile, and start again with the same folders to go on.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        counts = weekly_mentions(batch, *_lookups(session, data_dir))
+        previous = read_version(session, state, _schema(session, _WEEKS_SCHEMA), before=batch_id)
+        if previous is not None:
+            counts = previous.unionByName(counts).groupBy("subreddit", "week", "ticker").agg(
+                F.sum("mentions").alias("mentions"), F.sum("sentiment_sum").alias("sentiment_sum"))
+        write_version(counts, state, batch_id)
+
+    writer = comment_stream(spark, source, files_per_batch).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now)
+
+
+def current_trends(spark: SparkSession, state: str, top: int = 10) -> DataFrame:
+    """Trending tickers by all batches that have ended."""
+    weeks = read_version(spark, state, _schema(spark, _WEEKS_SCHEMA))
+    return trending_tickers(weeks if weeks is not None else spark.createDataFrame([], _WEEKS_SCHEMA), top)
+
+
+def live_trending_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each community suddenly talks about, from the streamed dump."""
+    root = _job_dir(spark, "live_trending_tickers", data_dir)
+    state = os.path.join(root, "state")
+    start_weekly_mentions(spark, _dump_source(data_dir), data_dir, state, os.path.join(root, "checkpoint"))
+    return current_trends(spark, state)
+
+
 # ------------------------------------------------------------ keyed merging
 
 def start_upsert_comments(spark: SparkSession, source: str, table: str, checkpoint: str,
-                          files_per_batch: int = 1000, available_now: bool = True) -> None:
+                          files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch into a table keyed by comment id, the latest retrieval winning."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -253,7 +327,7 @@ def start_upsert_comments(spark: SparkSession, source: str, table: str, checkpoi
 
     writer = comment_stream(spark, source, files_per_batch).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    return _run(writer, available_now)
 
 
 def stream_upsert_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
