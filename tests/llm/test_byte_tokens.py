@@ -41,6 +41,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(real, odd_rows):
         texts = {r.doc_id: r.text or "" for r in docs.collect()}
         rows = found.collect()
         assert len(rows) == len(texts)
+        assert sorted(rows) == sorted(byte_bpe.encode(docs, RANKS, decoded="decoded").collect())
         for row in rows:
             assert row.ids == own.encode_ordinary(texts[row.doc_id])
             assert bytes(row.decoded) == texts[row.doc_id].encode()

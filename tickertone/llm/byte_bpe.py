@@ -36,8 +36,11 @@ WORDS = regex.compile(SPLIT)
 #: Longer texts are cut word by word rather than into a list; this many characters.
 LONG_TEXT = 4 << 20
 
+#: Words whose ids are held as Python lists at once.
+WORDS_AT_ONCE = 5_000
+
 #: The distinct words of all blocks are dealt to shards by a hash; one more for so many bytes of text.
-LEAST_SHARDS, SHARD_BYTES = 8, 64 << 20
+LEAST_SHARDS, SHARD_BYTES = 8, 32 << 20
 
 IDS = T.ArrayType(T.IntegerType())
 
@@ -80,7 +83,8 @@ def encoder(definition: bytes):
 
 def encode_words(model, words: list[str]) -> pa.ListArray:
     """Ids of each word, taken as it is without another split."""
-    return id_lists([model._encode_single_piece(word) for word in words])
+    parts = (words[first : first + WORDS_AT_ONCE] for first in range(0, len(words), WORDS_AT_ONCE))
+    return pa.concat_arrays([id_lists([]), *(id_lists([model._encode_single_piece(word) for word in part]) for part in parts)])
 
 
 def id_lists(found: list[list[int]]) -> pa.ListArray:
@@ -120,16 +124,28 @@ def for_shards(words: pa.Array, shards: int) -> list[bytes | None]:
     return [packed({"step": np.diff(p, prepend=0).astype(np.int32), "word": words.take(pa.array(p))}) if len(p) else None for p in parts]
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def spelled(lists: pa.ListArray, table: pa.Array) -> pa.Array:
+    """The bytes of each id list: those of its tokens, one after the other."""
+    joined = table.take(lists.flatten()).cast(pa.large_binary())
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+    _, offsets, data = joined.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[np.concatenate(([0], ends))] if len(joined) else np.zeros(len(lists) + 1, np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds.tobytes()), data or pa.py_buffer(b"")]).cast(pa.binary())
+
+
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """The columns of ``docs`` other than the text, with the token ids of each whole text.
 
+    With a name ``decoded``, also the bytes that the ids decode to, in the same pass.
+
     ``vocabulary`` is a file of tokens in base 64 with their ranks, which are also their ids.
     ``docs`` must give its rows in the same order whenever a part of it is computed again, as
     tables read from files do: blocks are kept in the shuffle alone, since they are large.
     """
     with open(vocabulary, "rb") as f:
         shipped = docs.sparkSession.sparkContext.broadcast(f.read())
-    rows, others = carried(docs, text, {ids})
+    rows, others = carried(docs, text, {ids, decoded})
+    added = T.StructType([T.StructField("ids", IDS), *([T.StructField("decoded", T.BinaryType())] if decoded else [])])
     shards = LEAST_SHARDS + text_bytes(rows) // SHARD_BYTES
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,15 +167,16 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
         lists = [unpacked(p) for p in found["answer"].to_pylist()]
         number = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(p["step"].to_numpy()) for p in lists)])
         ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(p["ids"].combine_chunks() for p in lists)]).take(pa.array(np.argsort(number)))
-        return pa.table({"row": rows["row"], "ids": by_position(ids, from_bytes(rows))})
+        found = by_position(ids, from_bytes(rows))
+        return pa.table({"row": rows["row"], "ids": found, **({"decoded": spelled(found, token_bytes(shipped.value))} if decoded else {})})
 
     blocks = rows.mapInArrow(split, "block long, parts array<binary>").repartition("block")
     # Both uses read the same columns, and an outer explode adds no filter, so that Spark shuffles the blocks once and reuses them.
     asked = blocks.select("block", F.posexplode_outer("parts").alias("shard", "sent")).where("shard > 0 AND sent IS NOT NULL")
     answers = asked.groupBy("shard").applyInArrow(encoded, "block long, answer binary")
     found = blocks.select(F.col("block").alias("block"), "parts").groupBy("block").cogroup(answers.groupBy("block"))
-    found = found.applyInArrow(put_together, T.StructType([rows.schema["row"], T.StructField("ids", IDS)]))
-    return found.select(*(F.col("row").getField(c).alias(c) for c in others), F.col("ids").alias(ids))
+    found = found.applyInArrow(put_together, T.StructType([rows.schema["row"], *added]))
+    return found.select(*(F.col("row").getField(c).alias(c) for c in others), *(F.col(f.name).alias(name) for f, name in zip(added, (ids, decoded))))
 
 
 def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -169,14 +186,7 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", decoded: str = "d
     kept = [f for f in docs.schema if f.name != decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(shipped.value)
         for batch in batches:
-            lists = batch.column(ids)
-            joined = table.take(lists.flatten()).cast(pa.large_binary())
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
-            _, offsets, data = joined.buffers()
-            bounds = np.frombuffer(offsets, np.int64)[np.concatenate(([0], ends))] if len(joined) else np.zeros(len(batch) + 1, np.int64)
-            texts = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(bounds.tobytes()), data or pa.py_buffer(b"")])
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.binary())], names=[*batch.schema.names, decoded])
+            yield pa.RecordBatch.from_arrays([*batch.columns, spelled(batch.column(ids), token_bytes(shipped.value))], names=[*batch.schema.names, decoded])
 
     return docs.select(*(f"`{f.name}`" for f in kept)).mapInArrow(run, T.StructType([*kept, T.StructField(decoded, T.BinaryType())]))

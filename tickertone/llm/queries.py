@@ -130,7 +130,7 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document under a byte-level vocabulary, and digests of its ids and of the bytes decoded from them."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_RANKS_FILE)
-    found = byte_bpe.decode(byte_bpe.encode(table(spark, data_dir, "documents").select("doc_id", "text"), path), path)
+    found = byte_bpe.encode(table(spark, data_dir, "documents").select("doc_id", "text"), path, decoded="decoded")
     return found.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
