@@ -42,6 +42,9 @@ WORDS_AT_ONCE = 5_000
 #: The distinct words of all blocks are dealt to shards by a hash; one more for so many bytes of text.
 LEAST_SHARDS, SHARD_BYTES = 8, 32 << 20
 
+#: How hard to compress what is shuffled.
+LEVEL = 6
+
 IDS = T.ArrayType(T.IntegerType())
 
 
@@ -121,7 +124,7 @@ def for_shards(words: pa.Array, shards: int) -> list[bytes | None]:
     data, offsets = utf8(words)
     shard = (RangeHashes(BYTE_VALUES[data]).of(offsets[:-1], offsets[1:]) % np.uint64(shards)).astype(np.int64)
     parts = np.split(np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard, minlength=shards))[:-1])
-    return [packed({"step": np.diff(p, prepend=0).astype(np.int32), "word": words.take(pa.array(p))}) if len(p) else None for p in parts]
+    return [packed({"step": np.diff(p, prepend=0).astype(np.int32), "word": words.take(pa.array(p))}, LEVEL) if len(p) else None for p in parts]
 
 
 def spelled(lists: pa.ListArray, table: pa.Array) -> pa.Array:
@@ -151,7 +154,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, piece in numbered(batches):
             places, distinct = in_bytes(*numbered_words(piece["text"]))
-            parts = [packed({"row": piece["row"], **places}), *for_shards(distinct, shards)]
+            parts = [packed({"row": piece["row"], **places}, LEVEL), *for_shards(distinct, shards)]
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([parts], pa.list_(pa.binary()))], names=["block", "parts"])
 
     def encoded(asked: pa.Table) -> pa.Table:
@@ -159,7 +162,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
         table = pa.concat_tables(p.select(["word"]) for p in parts)["word"].combine_chunks().dictionary_encode()
         found = encode_words(encoder(shipped.value), table.dictionary.to_pylist())
         ends = np.cumsum([len(p) for p in parts])
-        answers = [packed({"step": p["step"], "ids": found.take(table.indices.slice(end - len(p), len(p)))}) for p, end in zip(parts, ends, strict=True)]
+        answers = [packed({"step": p["step"], "ids": found.take(table.indices.slice(end - len(p), len(p)))}, LEVEL) for p, end in zip(parts, ends, strict=True)]
         return pa.table({"block": asked["block"], "answer": pa.array(answers, pa.binary())})
 
     def put_together(block: pa.Table, found: pa.Table) -> pa.Table:

@@ -146,10 +146,10 @@ def earliest(content: np.ndarray, doc: np.ndarray, place: np.ndarray, inside: bo
     return order[new], later
 
 
-def packed(columns: dict) -> bytes:
+def packed(columns: dict, level: int = 1) -> bytes:
     """Columns as one compressed value; what a block sends to a shard travels and waits in few bytes."""
     table, sink = pa.table(columns), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=level))) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
