@@ -36,7 +36,7 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.clean_prices(common.prices(spark, data_dir))
 
 
-def _valued(spark: SparkSession, data_dir: str, job: str, **options) -> dict[str, DataFrame]:
+def valued(spark: SparkSession, data_dir: str, job: str, **options) -> dict[str, DataFrame]:
     return V.value_portfolios(_weights(spark, data_dir, job), _prices(spark, data_dir), KEYS, **options)
 
 
@@ -62,45 +62,45 @@ def calendar_holding_schedule_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def held_price_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes of every ticker each community ever holds, over its valuation range."""
-    return _valued(spark, data_dir, "held_price_window")["window"].drop("model")
+    return valued(spark, data_dir, "held_price_window")["window"].drop("model")
 
 
 def priced_holdings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priced holdings per community and month, renormalised weights and entry prices."""
-    return _valued(spark, data_dir, "priced_holdings")["holdings"].drop("model")
+    return valued(spark, data_dir, "priced_holdings")["holdings"].drop("model")
 
 
 def position_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fractional shares bought of each priced holding at the start of each month."""
-    t = _valued(spark, data_dir, "position_shares")
+    t = valued(spark, data_dir, "position_shares")
     return V.position_shares(t["holdings"], t["capital"], KEYS).drop("model")
 
 
 def portfolio_daily_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily value of each community's portfolio from 10,000, compounding month to month."""
-    return _valued(spark, data_dir, "portfolio_daily_values")["values"].drop("model")
+    return valued(spark, data_dir, "portfolio_daily_values")["values"].drop("model")
 
 
 def monthly_capital_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start capital, growth and end capital per community and holding month."""
-    return _valued(spark, data_dir, "monthly_capital")["capital"].drop("model")
+    return valued(spark, data_dir, "monthly_capital")["capital"].drop("model")
 
 
 def calendar_lag_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily values when every signal month is held in the next calendar month."""
-    return _valued(spark, data_dir, "calendar_lag_values", lag="calendar")["values"].drop("model")
+    return valued(spark, data_dir, "calendar_lag_values", lag="calendar")["values"].drop("model")
 
 
 def renormalized_missing_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily values dropping holdings unpriced at entry and carrying closes over gaps."""
-    return _valued(spark, data_dir, "renormalized_missing_values", missing="renormalize")["values"].drop("model")
+    return valued(spark, data_dir, "renormalized_missing_values", missing="renormalize")["values"].drop("model")
 
 
 def _curves(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     # The curves read the daily values several times (dates, series, values):
     # materialise them once in the shared checkpoint folder instead.
     shared_dir(spark)
-    values = _valued(spark, data_dir, job)["values"].checkpoint(eager=True)
+    values = valued(spark, data_dir, job)["values"].checkpoint(eager=True)
     return V.curves(values, _prices(spark, data_dir), "subreddit", GROUP, portfolios=COMMUNITIES)
 
 
@@ -161,7 +161,7 @@ def benchmark_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_community_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both communities' values side by side on one date axis, gaps left empty."""
-    values = _valued(spark, data_dir, "aligned_community_curves")["values"]
+    values = valued(spark, data_dir, "aligned_community_curves")["values"]
     wide = values.groupBy("model", "date").pivot("subreddit", list(COMMUNITIES)).agg(F.first("value"))
     return wide.select(
         "date", F.col("stocks").alias("stocks_value"), F.col("wallstreetbets").alias("wallstreetbets_value")
@@ -184,7 +184,7 @@ def max_drawdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_excess_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per community and holding month, the portfolio's return beside each fund's."""
-    t = _valued(spark, data_dir, "monthly_excess_returns")
+    t = valued(spark, data_dir, "monthly_excess_returns")
     return V.monthly_excess_returns(t["capital"], t["growth"], _prices(spark, data_dir), KEYS).drop("model")
 
 
