@@ -2,12 +2,13 @@
 
 Unit vectors at cosine c lie at squared distance 2 - 2c. After a rotation the
 dimensions are cut into blocks; in at least one block two such vectors lie no farther
-apart than its share of that distance. So each block is joined by itself: a grid over
-its first two dimensions brings together all vectors within the share, their distance in
+apart than its share of that distance. So each block is joined by itself: the distance in
 the block picks candidates, and the cosine of the whole vectors decides in double precision.
 
-Each link is counted at the first block in which it is close enough, so links can be added up
-without listing them; equal vectors are joined once, with their number. Full cells are joined in tiles.
+Vectors are dealt into parts by a hash, and every two parts meet in one tile, where the range
+joins of all blocks run. Each link is counted at the first block in which it is close enough,
+so links can be added up without listing them; equal vectors are joined once, with their
+number. The work grows with the square of the distinct vectors, a few nanoseconds for each pair.
 
 Vectors that are null, zero, or hold null or non-finite components link with nothing, and so do
 rows without a key; vectors of other lengths than the first only link with their like.
@@ -15,7 +16,6 @@ rows without a key; vectors of other lengths than the first only link with their
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +28,10 @@ from tickertone.llm.staging import settled
 
 LEAST_COSINE = 0.95
 BLOCKS = 4
-#: Vectors in one tile of a grid cell, about.
+#: Vectors in one part, about.
 TILE_ROWS = 8192
+#: Vectors held against a whole part at once.
+ROWS_AT_ONCE = 256
 #: Room for rounding when candidates are picked in single precision.
 SLACK = 1e-4
 
@@ -41,10 +43,6 @@ class Space(NamedTuple):
     edges: np.ndarray
     shares: np.ndarray
 
-    @property
-    def reach(self) -> np.ndarray:
-        return np.sqrt(self.shares) + SLACK
-
 
 def space(dimensions: int, cosine: float, blocks: int = BLOCKS) -> Space:
     rotation, _ = np.linalg.qr(np.random.default_rng(3).normal(size=(dimensions, dimensions)))
@@ -56,43 +54,26 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1))[:, None]
 
 
-def cells(at: Space, block: int, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vector numbers with each cell that they touch, and whether it is their own."""
-    reach = at.reach[block]
-    own, sides = [], []
-    for d in range(at.edges[block], min(at.edges[block] + 2, at.edges[block + 1])):
-        scaled = rotated[:, d] / (2 * reach)
-        own.append(np.floor(scaled).astype(np.int64))
-        sides.append(np.where(scaled - own[-1] < 0.5, -1, 1))
-    cell = lambda moved: block * 1_000_000 + sum((o + s * ((moved >> k) & 1) + 500) * 1000**k for k, (o, s) in enumerate(zip(own, sides, strict=True)))
-    many = 1 << len(own)
-    return np.tile(np.arange(len(rotated)), many), np.concatenate([cell(m) for m in range(many)]), np.repeat(np.arange(many) == 0, len(rotated))
-
-
-def read(column: pa.Array, dimensions: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, dimensions)
-
-
-def pairs(at: Space, block: int, left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``left`` and ``right`` that link and for which this is the first close block."""
+def pairs(at: Space, left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``left`` and ``right`` that link, each pair once, by range joins of all blocks."""
     a, b = unit(left), unit(right)
     x, y = a @ at.rotation, b @ at.rotation
-    span = slice(at.edges[block], at.edges[block + 1])
-    p, q = x[:, span].astype(np.float32), y[:, span].astype(np.float32)
-    squares = (q * q).sum(1)
     rows, columns = [np.zeros(0, int)], [np.zeros(0, int)]
-    for first in range(0, len(p), 512):
-        some = p[first : first + 512]
-        near = squares - 2 * (some @ q.T) <= (at.shares[block] + SLACK - (some * some).sum(1))[:, None]
-        found = np.flatnonzero(near)
-        for part in np.array_split(found, len(found) // 200_000 + 1):
-            i, j = first + part // len(q), part % len(q)
-            keep = np.einsum("ij,ij->i", a[i], b[j]) >= cosine
-            i, j = i[keep], j[keep]
-            apart = np.add.reduceat((x[i] - y[j]) ** 2, at.edges[:-1], axis=1) if len(i) else np.zeros((0, len(at.shares)))
-            keep = (apart <= at.shares).argmax(1) == block
-            rows.append(i[keep])
-            columns.append(j[keep])
+    for block, share in enumerate(at.shares):
+        p, q = (z[:, at.edges[block] : at.edges[block + 1]] for z in (x, y))
+        # One product gives squared distances: |p|^2 + |q|^2 - 2pq.
+        p = np.column_stack((-2 * p, (p * p).sum(1), np.ones(len(p)))).astype(np.float32)
+        q = np.column_stack((q, np.ones(len(q)), (q * q).sum(1))).astype(np.float32).T.copy()
+        for first in range(0, len(p), ROWS_AT_ONCE):
+            found = np.flatnonzero(p[first : first + ROWS_AT_ONCE] @ q <= np.float32(share + SLACK))
+            for part in np.array_split(found, len(found) // 200_000 + 1):
+                i, j = first + part // len(b), part % len(b)
+                keep = np.einsum("ij,ij->i", a[i], b[j]) >= cosine
+                i, j = i[keep], j[keep]
+                apart = np.add.reduceat((x[i] - y[j]) ** 2, at.edges[:-1], axis=1) if len(i) else np.zeros((0, len(at.shares)))
+                keep = (apart <= at.shares).argmax(1) == block
+                rows.append(i[keep])
+                columns.append(j[keep])
     return np.concatenate(rows), np.concatenate(columns)
 
 
@@ -122,53 +103,23 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, key
 
 def _join(distinct: DataFrame, at: Space, dimensions: int, cosine: float, tile_rows: int) -> DataFrame:
     """For each vector and tile, how many others it links with there, copies included, and the smallest it reaches."""
-
-    def rotated(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        for batch in batches:
-            vectors = batch["v"].flatten().to_numpy().reshape(-1, dimensions)
-            if len(vectors):
-                yield batch, vectors, unit(vectors) @ at.rotation
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, turned in rotated(batches):
-            cell, n = np.unique(np.concatenate([cells(at, k, turned)[1] for k in range(len(at.shares))]), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"cell": cell, "n": n})
-
-    #: The grid spans -1 to 1 in two dimensions, so there are at most a few hundred cells.
-    sizes = distinct.select("v").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect()
-    tiles = {cell: -(-n // tile_rows) for cell, n in sizes}
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, vectors, turned in rotated(batches):
-            ids = batch["id"].to_numpy()
-            stored = pa.array([v.tobytes() for v in vectors], pa.binary())
-            for block in range(len(at.shares)):
-                number, cell, own = cells(at, block, turned)
-                many = np.array([tiles[c] for c in cell.tolist()])
-                part = (ids[number] * 2654435761 >> 7) % many
-                for side in (0, 1):
-                    some = np.flatnonzero(own) if side == 0 else np.arange(len(own))
-                    again = np.repeat(some, many[some])
-                    other = np.arange(len(again)) - np.repeat(np.cumsum(many[some]) - many[some], many[some])
-                    i, j = (part[again], other) if side == 0 else (other, part[again])
-                    from_ = pa.array(number[again])
-                    for first in range(0, len(again), 20_000):
-                        cut = slice(first, first + 20_000)
-                        yield pa.RecordBatch.from_pydict({"cell": cell[again][cut], "i": i[cut], "j": j[cut], "left": np.full(len(again[cut]), side == 0), "id": ids[number[again]][cut], "copies": batch["copies"].take(from_[cut]), "v": stored.take(from_[cut])})
-
-    def join(key: tuple, table: pa.Table) -> pa.Table:
-        block = key[0].as_py() // 1_000_000
-        table = table.combine_chunks()
-        left, right = table.filter(table["left"]), table.filter(pa.compute.invert(table["left"]))
-        a, b = left["id"].to_numpy(), right["id"].to_numpy()
-        if not len(a) or not len(b):
-            return pa.table({"id": a[:0], "n": a[:0], "root": a[:0]})
-        i, j = pairs(at, block, read(left["v"], dimensions), read(right["v"], dimensions), cosine)
-        other = a[i] != b[j]
-        i, j = i[other], j[other]
-        ids, node = np.unique(np.concatenate((a[i], b[j])), return_inverse=True)
-        root = roots(len(ids), node[: len(i)], node[len(i) :])
-        n = np.bincount(node[: len(i)], right["copies"].to_numpy()[j], minlength=len(ids)).astype(np.int64)
-        return pa.table({"id": ids, "n": n, "root": ids[root]})
-
-    return distinct.mapInArrow(deal, "cell long, i long, j long, left boolean, id long, copies long, v binary").groupBy("cell", "i", "j").applyInArrow(join, "id long, n long, root long")
+    parts = -(-distinct.count() // tile_rows)
+    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    tiles = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda k: F.struct(F.least(part, k).alias("i"), F.greatest(part, k).alias("j")))
+
+    def join(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("id").combine_chunks()
+        ids, copies, own = (tile[c].to_numpy() for c in ("id", "copies", "part"))
+        vectors = tile["v"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+        i, j = tile["i"][0].as_py(), tile["j"][0].as_py()
+        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        a, b = pairs(at, vectors[left], vectors[right], cosine)
+        a, b = left[a], right[b]
+        if i == j:
+            a, b = a[a < b], b[a < b]
+        n = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
+        some = n > 0
+        return pa.table({"id": ids[some], "n": n[some], "root": ids[roots(len(ids), a, b)][some]})
+
+    dealt = distinct.select("id", "copies", "v", part.alias("part"), F.explode(tiles).alias("tile")).select("id", "copies", "v", "part", "tile.i", "tile.j")
+    return dealt.groupBy("i", "j").applyInArrow(join, "id long, n long, root long")
