@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tickertone.operators.polarity import polarity_records
-from tickertone.operators.valence import valence_records
+from tickertone.operators.polarity import polarity_records, with_polarity
+from tickertone.operators.valence import valence_records, with_valence
 
 
 def _clean(spark, bodies):
@@ -46,6 +46,49 @@ def _polarity(spark, bodies):
     return {r.comment_id: r.polarity for r in rows}
 
 
+def test_modifiers_and_negators_chain(spark):
+    words = spark.createDataFrame(
+        [("good", "JJ", 0.4, 1.0), ("bad", "JJ", -0.6, 1.0), ("very", "RB", 0.0, 1.5), ("hardly", "RB", 0.0, 0.0)],
+        "word string, pos string, polarity double, intensity double",
+    )
+    expected = {
+        "not very very good": 0.4 * 1.5 * -0.5,  # the last modifier counts, the negation reaches through both
+        "not very good": 0.4 / 1.5 * -0.5,  # a negated modifier weakens
+        "very not good": 0.4 * 1.5 * -0.5,
+        "not a good": -0.2,
+        "not the good": 0.4,
+        "very so good": 0.6,
+        "very much good": (0.0 + 0.4) / 2,
+        "good stuff !": 0.5,
+        "bad" + "!" * 20000: -1.0,
+        "hardly" + "!" * 20000: 0.0,
+        "not hardly good": 0.0,
+        "don't good bad": (-0.2 - 0.6) / 2,
+        "": 0.0,
+        None: 0.0,
+    }
+    rows = polarity_records(_clean(spark, list(expected)), words).collect()
+    assert {r.comment_id: r.polarity for r in rows} == pytest.approx(dict(enumerate(expected.values())))
+
+
+def test_scoring_neither_explodes_nor_shuffles_and_splits_once(spark):
+    clean = _clean(spark, ["it is good"])
+    valence = with_valence(clean, spark.createDataFrame([("good", 1.9)], "token string, mean_valence double"))
+    polarity = with_polarity(clean, spark.createDataFrame([("good", "JJ", 0.4, 1.0)], "word string, pos string, polarity double, intensity double"))
+    for scored, splitter in ((valence, "split("), (polarity, "regexp_extract_all(")):
+        plan = scored._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(splitter) == 1
+        assert not any(word in plan for word in ("Generate", "Join", "Aggregate ["))
+
+
+def test_valence_of_odd_bodies(spark):
+    bodies = [None, "", "  ", "GOOD", "good " * 30000]
+    v = _valence(spark, bodies)
+    assert [tuple(v[i])[-4:] for i in range(3)] == [(0.0, 0.0, 0.0, 0.0)] * 3
+    assert v[3].compound == pytest.approx(0.4404, abs=1e-4)
+    assert v[4].compound == 1.0
+
+
 def test_polarity_rules(spark):
     p = _polarity(spark, ["good stuff", "very good", "not good", "good!", "good and bad", "nothing", "very"])
     assert p[0] == pytest.approx(0.8)

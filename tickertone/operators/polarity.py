@@ -1,21 +1,24 @@
 """Pattern-style polarity scorer (after De Smedt and Daelemans, JMLR 2012).
 
-Tokens are lower-cased runs of letters and apostrophes, and '!' marks. Each
+Tokens are lower-cased runs of letters and apostrophes, and runs of '!'. Each
 lexicon word has the mean polarity and intensity of its senses; adverbs (part
 of speech 'RB') are modifiers. The text is scored as a mean over phrases:
 
-* a known word starts a phrase unless the word before it is a modifier, in
-  which case it joins that modifier's phrase; a phrase's polarity is its last
-  word's, multiplied by the intensity of the modifier before it and clamped to
-  [-1, 1];
-* a negator just before a phrase multiplies its polarity by ``NEGATION`` and
-  inverts the intensity it applies (0 stays 0);
-* each '!' right after a phrase multiplies its polarity by ``EXCLAMATION``
-  (clamped);
+* a known word starts a phrase, or joins the phrase of a modifier before it; a
+  phrase's polarity is its last word's, multiplied by the intensity of the
+  modifier before that and clamped to [-1, 1], so of several modifiers in a row
+  the last one counts;
+* a negator before a phrase's word multiplies the phrase's polarity by
+  ``NEGATION`` and inverts the intensity that this word hands on (0 stays 0);
+  a negator after a modifier ("really not good") negates the modifier's phrase;
+* one-letter words do not part a negator from what it negates, nor words of up
+  to two letters a modifier from what it modifies ("not a good", "very, so good");
+* each '!' multiplies the polarity of the last phrase before it by
+  ``EXCLAMATION`` (clamped);
 * the polarity of a text is the mean over its phrases, 0.0 without any.
 
-Computed as one explode of tokens with their neighbours zipped in, broadcast
-joins to the per-word lexicon, and a per-record aggregate.
+All of it is one fold over the tokens inside the row: nothing is exploded,
+joined or shuffled.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.joins import broadcast_if_small
 from tickertone.functions.numeric import safe_divide
+from tickertone.functions.wordlists import word_lookup
 from tickertone.operators.records import RECORD_GROUP
 
 #: Model label of the polarity scorer.
@@ -57,46 +60,58 @@ def _negator(token: Column) -> Column:
     return token.isin(list(NEGATORS)) | token.endswith("n't")
 
 
-def polarity_records(clean: DataFrame, words: DataFrame) -> DataFrame:
-    """Per distinct clean record: ``copies`` and ``polarity`` (mean phrase polarity)."""
-    tokens = F.regexp_extract_all(F.lower(F.col("body")), F.lit(_TOKEN_PATTERN), 0)
-    rows = clean.select(*RECORD_GROUP, tokens.alias("_t"))
-    items = F.transform(F.col("_t"), lambda w, i: F.struct(
-        w.alias("w"),
-        F.get(F.col("_t"), i - 1).alias("p1"), F.get(F.col("_t"), i - 2).alias("p2"),
-        F.get(F.col("_t"), i + 1).alias("n1"),
-    ))
-    exploded = rows.select(*RECORD_GROUP, F.posexplode_outer(items).alias("position", "t"))
-    lex = broadcast_if_small(polarity_lexicon(words))
-    known = exploded.join(lex, F.col("t.w") == F.col("word"), "left")
-    first_piece = F.col("position").isNull() | (F.col("position") == 0)
-    known = known.where(first_piece | F.col("word").isNotNull())
-    prev = lex.select(F.col("word").alias("_p1w"), F.col("intensity").alias("_p1i"), F.col("is_modifier").alias("_p1m"))
-    nxt = lex.select(F.col("word").alias("_n1w"))
-    joined = known.join(prev, F.col("t.p1") == F.col("_p1w"), "left").join(nxt, F.col("t.n1") == F.col("_n1w"), "left")
-
-    after_modifier = F.coalesce(F.col("_p1m"), F.lit(False))
-    # A modifier followed by a known word hands its phrase on; otherwise the word ends a phrase.
-    ends_phrase = F.col("word").isNotNull() & ~(F.coalesce(F.col("is_modifier"), F.lit(False)) & F.col("_n1w").isNotNull())
-    # The negator sits before the phrase's first word: before the modifier, or before the word itself.
-    negated = F.when(after_modifier, F.coalesce(_negator(F.col("t.p2")), F.lit(False))).otherwise(
-        F.coalesce(_negator(F.col("t.p1")), F.lit(False)))
-    intensity = F.when(negated, F.coalesce(safe_divide(F.lit(1.0), F.col("_p1i")), F.lit(0.0))).otherwise(F.col("_p1i"))
-    base = F.when(after_modifier, _clamp(F.col("polarity") * intensity)).otherwise(F.col("polarity"))
-    bangs = F.when(F.startswith(F.col("t.n1"), F.lit("!")), F.length("t.n1")).otherwise(0)
-    scored = joined.select(
-        *RECORD_GROUP, first_piece.alias("_first"), ends_phrase.alias("_ends"),
-        base.alias("_base"), bangs.alias("_bangs"), negated.alias("_negated"),
+def _state(phrases: Column, total: Column, polarity: Column, intensity: Column, negated: Column, modified: Column, negator: Column) -> Column:
+    """Where the fold stands: closed phrases, the open one, and what waits for the next word."""
+    return F.struct(
+        phrases.alias("phrases"), total.alias("total"), polarity.alias("polarity"), intensity.alias("intensity"),
+        negated.alias("negated"), modified.alias("modified"), negator.alias("negator"),
+    )
+
+
+def _phrase_value(state: Column) -> Column:
+    return state["polarity"] * F.when(state["negated"], F.lit(NEGATION)).otherwise(F.lit(1.0))
+
+
+def _after_known(state: Column, token: Column) -> Column:
+    entry, joins = token["entry"], state["modified"]
+    handed_on = F.when(state["negator"], F.coalesce(safe_divide(F.lit(1.0), entry["intensity"]), F.lit(0.0))).otherwise(entry["intensity"])
+    return _state(
+        state["phrases"] + F.when(joins, 0).otherwise(1),
+        state["total"] + F.when(joins, F.lit(0.0)).otherwise(_phrase_value(state)),
+        F.when(joins, _clamp(entry["polarity"] * state["intensity"])).otherwise(entry["polarity"]),
+        handed_on, state["negator"] | (joins & state["negated"]), entry["is_modifier"], token["negates"],
     )
-    boosted = _clamp(F.col("_base") * F.pow(F.lit(EXCLAMATION), F.least("_bangs", F.lit(100))))
-    phrase = F.when(F.col("_negated"), boosted * F.lit(NEGATION)).otherwise(boosted)
-    per_token = scored.select(*RECORD_GROUP, "_first", F.when(F.col("_ends"), phrase).alias("_phrase"))
-    agg = per_token.groupBy(*RECORD_GROUP).agg(
-        F.count_if("_first").alias("copies"),
-        F.sum("_phrase").alias("_sum"),
-        F.count("_phrase").alias("_n"),
+
+
+def _after_unknown(state: Column, token: Column) -> Column:
+    negator = token["negates"] | (state["negator"] & (token["length"] <= 1))
+    taken = negator & state["modified"]
+    return _state(
+        state["phrases"], state["total"], state["polarity"], state["intensity"], state["negated"] | taken,
+        state["modified"] & (taken | (token["length"] <= 2)), negator & ~taken,
     )
-    return agg.select(
-        *RECORD_GROUP, "copies",
-        F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).otherwise(F.lit(0.0)).alias("polarity"),
+
+
+def _after_marks(state: Column, token: Column) -> Column:
+    louder = F.when(state["polarity"] == 0, F.lit(0.0)).otherwise(_clamp(state["polarity"] * F.pow(F.lit(EXCLAMATION), token["length"])))
+    return _state(state["phrases"], state["total"], louder, *(state[c] for c in ("intensity", "negated", "modified", "negator")))
+
+
+def with_polarity(comments: DataFrame, words: DataFrame) -> DataFrame:
+    """Add ``polarity``, the mean phrase polarity of each row's ``body``; a null body scores 0.0."""
+    entry_of = word_lookup(polarity_lexicon(words))
+    tokens = F.transform(F.regexp_extract_all(F.lower(F.coalesce("body", F.lit(""))), F.lit(_TOKEN_PATTERN), 0), lambda w: F.struct(
+        entry_of(w).alias("entry"), _negator(w).alias("negates"), F.length(w).alias("length"), w.startswith("!").alias("marks")))
+    # The open phrase is empty at first and worth 0.0, so closing it changes nothing.
+    start = _state(F.lit(0), F.lit(0.0), F.lit(0.0), F.lit(1.0), F.lit(False), F.lit(False), F.lit(False))
+    step = lambda state, token: F.when(token["marks"], _after_marks(state, token)).when(
+        token["entry"].isNotNull(), _after_known(state, token)).otherwise(_after_unknown(state, token))
+    mean = lambda end: F.coalesce(safe_divide(end["total"] + _phrase_value(end), end["phrases"]), F.lit(0.0))
+    return comments.withColumn("polarity", F.aggregate(tokens, start, step, mean))
+
+
+def polarity_records(clean: DataFrame, words: DataFrame) -> DataFrame:
+    """Per distinct clean record: ``copies`` and ``polarity``. Texts are scored before the shuffle."""
+    return with_polarity(clean.select(*RECORD_GROUP, "body"), words).groupBy(*RECORD_GROUP).agg(
+        F.count("*").alias("copies"), F.any_value("polarity").alias("polarity")
     )

@@ -20,9 +20,8 @@ each (``QUESTION_MANY`` for more), in the direction of its sign; then
 shares of the total mass (a scored token weighs ``|valence| + 1``, any other
 token 1), to 3 places.
 
-The work is one explode of the tokens with their three predecessors zipped in,
-broadcast joins to the lexicon, and a per-record aggregate with partial
-aggregation.
+All of it happens inside the row: the text is split once, each token is looked up in
+the lexicon where it stands, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.joins import broadcast_if_small
+from tickertone.functions.wordlists import word_lookup
 from tickertone.operators.records import RECORD_GROUP
 
 #: Model label of the valence scorer.
@@ -80,100 +79,90 @@ def _is_upper(token: Column) -> Column:
     return token.rlike(r"\p{Lu}") & ~token.rlike(r"\p{Ll}")
 
 
-def _negated(token: Column) -> Column:
-    low = F.lower(token)
-    return low.isin(NEGATORS) | low.contains("n't")
+def _marked(words: Column, valence_of) -> Column:
+    """What the rules need to know about each token, found once for each."""
+    def mark(token: Column) -> Column:
+        low = F.lower(token)
+        shift = F.when(low.isin(BOOSTERS), F.lit(BOOST)).when(low.isin(DAMPENERS), F.lit(-BOOST)).otherwise(F.lit(0.0))
+        return F.struct(
+            low.alias("low"), _is_upper(token).alias("upper"), valence_of(low)["mean_valence"].alias("valence"),
+            shift.alias("shift"), (low.isin(NEGATORS) | low.contains("n't")).alias("negates"),
+        )
+    return F.transform(words, mark)
 
 
-def _booster_scalar(token: Column, valence: Column, caps_differ: Column) -> Column:
-    low = F.lower(token)
-    base = F.when(low.isin(BOOSTERS), F.lit(BOOST)).when(low.isin(DAMPENERS), F.lit(-BOOST)).otherwise(F.lit(0.0))
-    signed = F.when(valence < 0, -base).otherwise(base)
-    caps = F.when((base != 0) & _is_upper(token) & caps_differ,
-                  F.when(valence > 0, F.lit(CAPS_BOOST)).otherwise(F.lit(-CAPS_BOOST))).otherwise(F.lit(0.0))
-    return signed + caps
+def _after(score: Column, before: Column, scale: Column, caps_differ: Column) -> Column:
+    """The score of a word after one of the tokens before it: a booster shifts it, a negator flips it."""
+    emphasis = F.when((before["shift"] != 0) & before["upper"] & caps_differ, F.lit(CAPS_BOOST)).otherwise(F.lit(0.0))
+    shift = F.when(score < 0, -before["shift"]).otherwise(before["shift"]) + F.when(score > 0, emphasis).otherwise(-emphasis)
+    flip = F.when(before["negates"], F.lit(NEGATION)).otherwise(F.lit(1.0))
+    return F.when(before.isNull() | before["valence"].isNotNull(), score).otherwise((score + shift * scale) * flip)
 
 
-def valence_records(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per distinct clean record: ``copies``, ``neg``, ``neu``, ``pos``, ``compound``.
+def _token_scores(tokens: Column, caps_differ: Column, but_at: Column) -> Column:
+    """Scores of the lexicon words of a text, in order."""
+    def score(token: Column, at: Column) -> Column:
+        own = F.when(token["shift"] != 0, F.lit(0.0)).otherwise(token["valence"])
+        loud = F.when(token["upper"] & caps_differ, F.signum(own) * F.lit(CAPS_BOOST)).otherwise(F.lit(0.0))
+        weight = F.when((but_at < 0) | (at == but_at), F.lit(1.0)).when(at < but_at, F.lit(0.5)).otherwise(F.lit(1.5))
+        # A fold over the three tokens before, so that each step names the score so far only as a variable.
+        before = F.array(*(F.struct(F.get(tokens, at - k).alias("token"), F.lit(scale).alias("scale")) for k, scale in ((1, 1.0), (2, 0.95), (3, 0.9))))
+        adjusted = F.aggregate(before, own + loud, lambda so_far, b: _after(so_far, b["token"], b["scale"], caps_differ))
+        return F.when(token["valence"].isNotNull(), adjusted * weight)
+    return F.filter(F.transform(tokens, score), lambda s: s.isNotNull())
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def with_valence(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``neg``, ``neu``, ``pos`` and ``compound`` of each row's ``body``; a null body scores as an empty one.
 
-    ``lexicon`` has ``token`` and ``mean_valence`` (the valence_words table).
+    ``lexicon`` has ``token`` and ``mean_valence`` (the valence_words table). A token listed more
+    than once has the mean of its values.
     """
-    words = _tokens(F.col("body"))
-    lowered = F.transform(words, F.lower)
-    n_upper = F.size(F.filter(words, _is_upper))
-    rows = clean.select(
-        *RECORD_GROUP,
-        words.alias("_w"),
-        ((n_upper > 0) & (n_upper < F.size(words))).alias("caps_differ"),
-        (F.array_position(lowered, "but") - 1).alias("but_at"),
-        F.least(F.size(F.split(F.col("body"), "!", -1)) - 1, F.lit(4)).alias("bangs"),
-        (F.size(F.split(F.col("body"), r"\?", -1)) - 1).alias("questions"),
-        F.size(words).alias("n_tokens"),
+    valence_of = word_lookup(lexicon.groupBy("token").agg(F.avg("mean_valence").alias("mean_valence")))
+    body = F.coalesce("body", F.lit(""))
+    tokens, scores = F.col("_tokens"), F.col("_scores")
+    n_upper = F.size(F.filter(tokens, lambda t: t["upper"]))
+    # Facts about the whole text get a step of their own, or they would be found again for each token.
+    split = comments.withColumn("_tokens", _marked(_tokens(body), valence_of)).withColumns({
+        "_caps": (n_upper > 0) & (n_upper < F.size(tokens)),
+        "_but": F.array_position(F.transform(tokens, lambda t: t["low"]), "but") - 1,
+    })
+    scored = split.select(
+        *comments.columns, F.size(tokens).alias("_n"), _token_scores(tokens, F.col("_caps"), F.col("_but")).alias("_scores"),
+        F.least(F.regexp_count(body, F.lit("!")), F.lit(4)).alias("_bangs"), F.regexp_count(body, F.lit(r"\?")).alias("_questions"),
     )
-    items = F.transform(F.col("_w"), lambda w, i: F.struct(
-        i.alias("i"), w.alias("w"),
-        F.get(F.col("_w"), i - 1).alias("p1"), F.get(F.col("_w"), i - 2).alias("p2"), F.get(F.col("_w"), i - 3).alias("p3"),
-    ))
-    exploded = rows.select(
-        *RECORD_GROUP, "caps_differ", "but_at", "bangs", "questions", "n_tokens",
-        F.posexplode_outer(items).alias("position", "t"),
+    summed = scored.select(
+        *comments.columns, "_n", _total(scores).alias("_sum"),
+        _total(F.transform(F.filter(scores, lambda s: s > 0), lambda s: s + 1)).alias("_pos"),
+        _total(F.transform(F.filter(scores, lambda s: s < 0), lambda s: 1 - s)).alias("_neg"),
+        F.size(F.filter(scores, lambda s: s != 0)).alias("_scored"),
+        (F.col("_bangs") * F.lit(EXCLAMATION) + F.when(F.col("_questions") > 3, F.lit(QUESTION_MANY)).when(
+            F.col("_questions") > 1, F.col("_questions") * F.lit(QUESTION)).otherwise(F.lit(0.0))).alias("_emphasis"),
     )
-    lex = broadcast_if_small(lexicon.select(F.col("token").alias("_key"), F.col("mean_valence").alias("_v")))
-    scored = exploded.join(lex, F.lower(F.col("t.w")) == F.col("_key"), "left")
-    first_piece = F.col("position").isNull() | (F.col("position") == 0)
-    scored = scored.where(first_piece | F.col("_v").isNotNull())
-    # Is each predecessor a lexicon word? Boosters only count when it is not.
-    for k in (1, 2, 3):
-        known = lex.select(F.col("_key").alias(f"_k{k}"))
-        scored = scored.join(known, F.lower(F.col(f"t.p{k}")) == F.col(f"_k{k}"), "left")
-
-    caps = F.col("caps_differ")
-    base = F.when(F.lower(F.col("t.w")).isin(BOOSTERS + DAMPENERS), F.lit(0.0)).otherwise(F.col("_v"))
-    step = scored.withColumn("_s0", base + F.when(
-        (base != 0) & _is_upper(F.col("t.w")) & caps,
-        F.when(base > 0, F.lit(CAPS_BOOST)).otherwise(F.lit(-CAPS_BOOST))).otherwise(F.lit(0.0)))
-    # Each predecessor in turn: a booster shifts the score, then a negator flips it.
-    for k, scale in ((1, 1.0), (2, 0.95), (3, 0.9)):
-        prev, v = F.col(f"t.p{k}"), F.col(f"_s{k - 1}")
-        usable_prev = prev.isNotNull() & F.col(f"_k{k}").isNull()
-        step = step.withColumn(f"_b{k}", F.when(usable_prev, v + _booster_scalar(prev, v, caps) * F.lit(scale)).otherwise(v))
-        boosted = F.col(f"_b{k}")
-        step = step.withColumn(f"_s{k}", F.when(usable_prev & _negated(prev), boosted * F.lit(NEGATION)).otherwise(boosted))
-    position, v = F.col("t.i"), F.col("_s3")
-    final = F.when(F.col("but_at") >= 0,
-                   F.when(position < F.col("but_at"), v * 0.5).when(position > F.col("but_at"), v * 1.5).otherwise(v)
-                   ).otherwise(v)
-    per_token = step.select(*RECORD_GROUP, "bangs", "questions", "n_tokens", first_piece.alias("_first"),
-                            F.when(F.col("_v").isNotNull(), final).alias("s"))
-
-    agg = per_token.groupBy(*RECORD_GROUP).agg(
-        F.count_if("_first").alias("copies"),
-        F.first("bangs", ignorenulls=True).alias("bangs"),
-        F.first("questions", ignorenulls=True).alias("questions"),
-        F.first("n_tokens", ignorenulls=True).alias("n_tokens"),
-        F.sum(F.coalesce("s", F.lit(0.0))).alias("_sum"),
-        F.sum(F.when(F.col("s") > 0, F.col("s") + 1)).alias("_pos"),
-        F.sum(F.when(F.col("s") < 0, F.col("s") - 1)).alias("_neg"),
-        F.count_if(F.col("s").isNotNull() & (F.col("s") != 0)).alias("_nonzero"),
+    pos, neg, emphasis = F.col("_pos"), F.col("_neg"), F.col("_emphasis")
+    weighed = summed.select(
+        *comments.columns, "_n", "_scored", (F.col("_sum") + F.signum("_sum") * emphasis).alias("_sum"),
+        F.when(pos > neg, pos + emphasis).otherwise(pos).alias("_pos"), F.when(neg > pos, neg + emphasis).otherwise(neg).alias("_neg"),
+        (F.col("_n") - F.col("_scored")).cast("double").alias("_rest"),
     )
-    per = lambda c: F.coalesce(F.col(c), F.lit(0.0)) / F.col("copies")
-    qm = F.when(F.col("questions") > 3, F.lit(QUESTION_MANY)).when(
-        F.col("questions") > 1, F.col("questions") * F.lit(QUESTION)).otherwise(F.lit(0.0))
-    emphasis = F.col("bangs") * F.lit(EXCLAMATION) + qm
-    total = per("_sum")
-    total = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
-    compound = F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), total / F.sqrt(total * total + F.lit(NORMALIZE_ALPHA)))), 4)
-    pos_mass, neg_mass = per("_pos"), per("_neg")
-    pos_mass2 = F.when(pos_mass > F.abs(neg_mass), pos_mass + emphasis).otherwise(pos_mass)
-    neg_mass2 = F.when(pos_mass < F.abs(neg_mass), neg_mass - emphasis).otherwise(neg_mass)
-    neutral = (F.col("n_tokens") - F.col("_nonzero") / F.col("copies")).cast("double")
-    mass = pos_mass2 + F.abs(neg_mass2) + neutral
-    has_score = F.col("_nonzero") > 0
-    return agg.select(
-        *RECORD_GROUP, "copies",
-        F.when(has_score, F.round(F.abs(neg_mass2 / mass), 3)).otherwise(F.lit(0.0)).alias("neg"),
-        F.when(has_score, F.round(F.abs(neutral / mass), 3)).when(F.col("n_tokens") > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("neu"),
-        F.when(has_score, F.round(F.abs(pos_mass2 / mass), 3)).otherwise(F.lit(0.0)).alias("pos"),
-        F.when(has_score, compound).otherwise(F.lit(0.0)).alias("compound"),
+    mass, total, has_score = F.col("_pos") + F.col("_neg") + F.col("_rest"), F.col("_sum"), F.col("_scored") > 0
+    share = lambda part, otherwise: F.when(has_score, F.round(F.col(part) / mass, 3)).otherwise(otherwise)
+    return weighed.select(
+        *comments.columns,
+        share("_neg", F.lit(0.0)).alias("neg"),
+        share("_rest", F.when(F.col("_n") > 0, F.lit(1.0)).otherwise(F.lit(0.0))).alias("neu"),
+        share("_pos", F.lit(0.0)).alias("pos"),
+        F.when(has_score, F.round(total / F.sqrt(total * total + F.lit(NORMALIZE_ALPHA)), 4)).otherwise(F.lit(0.0)).alias("compound"),
+    )
+
+
+def valence_records(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per distinct clean record: ``copies``, ``neg``, ``neu``, ``pos``, ``compound``. Texts are scored before the shuffle."""
+    scores = ("neg", "neu", "pos", "compound")
+    return with_valence(clean.select(*RECORD_GROUP, "body"), lexicon).groupBy(*RECORD_GROUP).agg(
+        F.count("*").alias("copies"), *(F.any_value(s).alias(s) for s in scores)
     )

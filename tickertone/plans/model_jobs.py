@@ -1,7 +1,7 @@
 """Jobs for the valence and polarity scorers and for all three scorers in one plan.
 
 Tickers and the dictionary tone come from one pass over the comments; the
-valence and polarity scorers are their own token jobs. All three produce one
+valence and polarity scorers work inside each row. All three produce one
 row per dump record, grouped by the same record key, so joining them is a join
 of co-partitioned aggregates and the models meet as a ``model`` column.
 """
@@ -13,14 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.text import TICKER_PATTERN
 from tickertone.operators import signals as S
 from tickertone.operators.comments import hash_sample
 from tickertone.operators.dictionary import DICTIONARY_MODEL
-from tickertone.operators.polarity import POLARITY_MODEL, polarity_records
-from tickertone.operators.records import RECORD_GROUP, rows_with_records, score_records
+from tickertone.operators.polarity import POLARITY_MODEL, polarity_records, with_polarity
+from tickertone.operators.records import RECORD_GROUP, score_records
 from tickertone.operators.reports import model_pick_agreement, sampled_signal_error
 from tickertone.operators.scorers import Scorer, mean_word_values, scorer_signals
-from tickertone.operators.valence import VALENCE_MODEL, valence_records
+from tickertone.operators.valence import VALENCE_MODEL, valence_records, with_valence
 from tickertone.operators.weights import smoothed_weights
 from tickertone.plans import common
 from tickertone.plans.signal_jobs import write_signal_table, write_weights_table
@@ -31,15 +32,18 @@ from tickertone.sources.tables import read_polarity_words, read_valence_words
 def valence_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """neg, neu, pos and compound valence scores of every clean comment row."""
     clean = common.clean_rows(spark, data_dir)
-    records = valence_records(clean, read_valence_words(spark, data_dir))
-    return rows_with_records(clean, records).select("comment_id", "neg", "neu", "pos", "compound")
+    return with_valence(clean.select("comment_id", "body"), read_valence_words(spark, data_dir)).drop("body")
 
 
 def polarity_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean phrase polarity of every clean comment row."""
     clean = common.clean_rows(spark, data_dir)
-    records = polarity_records(clean, read_polarity_words(spark, data_dir))
-    return rows_with_records(clean, records).select("comment_id", "polarity")
+    return with_polarity(clean.select("comment_id", "body"), read_polarity_words(spark, data_dir)).drop("body")
+
+
+def names_candidates(clean: DataFrame) -> DataFrame:
+    """Rows with a ticker candidate in their body. Others can't mention a ticker, so they need no scores."""
+    return clean.where(F.col("body").rlike(TICKER_PATTERN))
 
 
 def _ticker_records(spark: SparkSession, data_dir: str, clean: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def _ticker_records(spark: SparkSession, data_dir: str, clean: DataFrame) -> Dat
 def valence_signal_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible signals with each comment scored by its valence compound, written per model."""
     clean = common.clean_rows(spark, data_dir)
-    scores = valence_records(clean, read_valence_words(spark, data_dir)).drop("copies")
+    scores = valence_records(names_candidates(clean), read_valence_words(spark, data_dir)).drop("copies")
     records = _ticker_records(spark, data_dir, clean).join(scores, RECORD_GROUP)
     signals = S.eligible_signals(S.monthly_signals(S.record_mentions(records, VALENCE_MODEL, "compound")))
     return write_signal_table(signals, output_dir(spark, "valence_signal_table"), spark)
@@ -58,7 +62,7 @@ def valence_signal_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def polarity_signal_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible signals with each comment scored by its mean phrase polarity, written per model."""
     clean = common.clean_rows(spark, data_dir)
-    scores = polarity_records(clean, read_polarity_words(spark, data_dir)).drop("copies")
+    scores = polarity_records(names_candidates(clean), read_polarity_words(spark, data_dir)).drop("copies")
     records = _ticker_records(spark, data_dir, clean).join(scores, RECORD_GROUP)
     signals = S.eligible_signals(S.monthly_signals(S.record_mentions(records, POLARITY_MODEL, "polarity")))
     return write_signal_table(signals, output_dir(spark, "polarity_signal_table"), spark)
@@ -68,8 +72,8 @@ def three_model_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that mention a ticker, with the three scorers' sentiments side by side."""
     clean = common.clean_rows(spark, data_dir)
     base = common.dictionary_records(spark, data_dir, clean).where(F.size("tickers") > 0)
-    valence = valence_records(clean, read_valence_words(spark, data_dir)).drop("copies")
-    polarity = polarity_records(clean, read_polarity_words(spark, data_dir)).drop("copies")
+    valence = valence_records(names_candidates(clean), read_valence_words(spark, data_dir)).drop("copies")
+    polarity = polarity_records(names_candidates(clean), read_polarity_words(spark, data_dir)).drop("copies")
     return base.join(valence, RECORD_GROUP).join(polarity, RECORD_GROUP)
 
 
