@@ -174,6 +174,12 @@ def merge_latest(table: DataFrame | None, batch: DataFrame, key: str = "comment_
     return latest_records(combined, key, order)
 
 
+def newer_records(batch: DataFrame, table: DataFrame, key: str = "comment_id", order: str = "retrieved_on") -> DataFrame:
+    """Rows of ``batch`` whose key is not in ``table`` or stands there with a smaller ``order`` value."""
+    known = table.select(F.col(key).alias("_key"), F.col(order).alias("_order"))
+    return batch.join(known, (F.col(key) == F.col("_key")) & (F.col(order) <= F.col("_order")), "left_anti")
+
+
 # ------------------------------------------------------------------- audits
 
 def creation_micros(created_utc: Column) -> Column:

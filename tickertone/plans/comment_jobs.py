@@ -15,7 +15,7 @@ from tickertone.plans.common import clean_rows
 from tickertone.session import output_dir, source_output_dir
 from tickertone.sources.files import read_comments_json, write_comments_json
 from tickertone.sources.tables import read_forum_comments, read_table
-from tickertone.streaming.tables import committed_versions, read_version, write_version
+from tickertone.streaming.tables import merge_batch, next_batch, read_keyed
 
 
 def clean_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,18 +78,18 @@ def comments_json_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame
 def upsert_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the dump into a comment table keyed by id, the latest retrieval winning.
 
-    The table lives under the shared folder (one per input) as numbered
-    versions; each run merges the dump into the newest complete version and
-    writes the next one, so a re-run (a replayed batch) leaves the rows unchanged.
+    The table lives under the shared folder, one per input. A run adds only the rows that are newer
+    than the table's, so running it again (a replayed batch) adds none.
     """
-    root = source_output_dir(spark, "upsert_comments", data_dir)
-    return merge_into_versioned_table(spark, root, read_forum_comments(spark, data_dir))
-
-
-def merge_into_versioned_table(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the keyed table at ``root`` as its next version and return it."""
-    versions = committed_versions(spark, root)
-    existing = read_version(spark, root, schemas.FORUM_COMMENTS)
-    version = versions[-1] + 1 if versions else 0
-    write_version(C.merge_latest(existing, batch.select(*schemas.FORUM_COMMENTS.fieldNames())), root, version)
-    return read_version(spark, root, schemas.FORUM_COMMENTS)
+    root = source_output_dir(spark, "keyed_comments", data_dir)
+    return merge_into_keyed_table(spark, root, read_forum_comments(spark, data_dir))
+
+
+def merge_into_keyed_table(spark: SparkSession, root: str, batch: DataFrame, merge_every: int = 20) -> DataFrame:
+    """Merge ``batch`` into the comment table at ``root`` and return the table."""
+    existing = read_keyed(spark, root, schemas.FORUM_COMMENTS, C.latest_records)
+    news = batch.select(*schemas.FORUM_COMMENTS.fieldNames())
+    if existing is not None:
+        news = C.newer_records(C.latest_records(news), existing)
+    merge_batch(news, root, next_batch(spark, root), C.latest_records, merge_every)
+    return read_keyed(spark, root, schemas.FORUM_COMMENTS, C.latest_records)

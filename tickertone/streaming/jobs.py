@@ -44,7 +44,7 @@ from tickertone.operators.comments import creation_micros
 from tickertone.operators.tickers import symbol_universe
 from tickertone.session import source_output_dir
 from tickertone.sources.tables import read_symbol_listings, read_tone_words
-from tickertone.streaming.tables import read_version, write_version
+from tickertone.streaming.tables import drop_folders, merge_batch, read_keyed, read_version, write_version
 
 #: Partial-sum state of the streaming monthly signals.
 _PARTIALS_SCHEMA = "model string, subreddit string, year int, month int, ticker string, mentions bigint, sentiment_sum double"
@@ -316,24 +316,38 @@ def live_trending_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ keyed merging
 
-def start_upsert_comments(spark: SparkSession, source: str, table: str, checkpoint: str,
-                          files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch into a table keyed by comment id, the latest retrieval winning."""
+def start_upsert_comments(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1000,
+                          available_now: bool = True, merge_every: int = 50) -> StreamingQuery:
+    """Merge each micro-batch into a table keyed by comment id, the latest retrieval winning.
+
+    A batch writes its own rows only; once in ``merge_every`` batches the whole table is written anew.
+    What this run wrote goes one such merge after it was replaced, so readers have that long to finish.
+    """
+    current: list[str] = []
+    replaced: list[str] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        previous = read_version(session, table, schemas.FORUM_COMMENTS, before=batch_id)
-        combined = batch if previous is None else previous.unionByName(batch)
-        write_version(latest_records(combined), table, batch_id)
+        written = merge_batch(batch, table, batch_id, latest_records, merge_every)
+        current.append(written[0])
+        if len(written) > 1:
+            drop_folders(batch.sparkSession, [folder for folder in replaced if folder not in written])
+            replaced[:] = current
+            current[:] = written[1:]
 
     writer = comment_stream(spark, source, files_per_batch).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def read_comment_table(spark: SparkSession, table: str) -> DataFrame:
+    """The comment table keyed by id, with all batches that have ended."""
+    found = read_keyed(spark, table, schemas.FORUM_COMMENTS, latest_records)
+    return found if found is not None else spark.createDataFrame([], schemas.FORUM_COMMENTS)
+
+
 def stream_upsert_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment table keyed by id after merging the streamed dump."""
-    root = _job_dir(spark, "stream_upsert_comments", data_dir)
+    root = _job_dir(spark, "keyed_comment_stream", data_dir)
     table = os.path.join(root, "table")
     start_upsert_comments(spark, _dump_source(data_dir), table, os.path.join(root, "checkpoint"))
-    result = read_version(spark, table, schemas.FORUM_COMMENTS)
-    return result if result is not None else spark.createDataFrame([], schemas.FORUM_COMMENTS)
+    return read_comment_table(spark, table)
