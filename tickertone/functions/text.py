@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 #: give AMD while "AMD2", "éAMD" and "AMDXYZ" give nothing.
 TICKER_PATTERN = r"(?<![\p{L}\p{N}_])([A-Z]{1,5})(?![\p{L}\p{N}_])"
 
+#: A ticker candidate directly after a '$'.
+CASHTAG_PATTERN = r"(?<=\$)" + TICKER_PATTERN
+
 #: A dictionary token: a maximal run of two or more ASCII letters.
 LETTER_RUN_PATTERN = r"[A-Za-z]{2,}"
 

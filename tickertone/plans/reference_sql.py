@@ -223,3 +223,46 @@ ranked AS (
   FROM counts
 )
 SELECT * FROM ranked WHERE rank <= 10"""
+
+_MONTHLY_RETURNS = """
+returns AS (
+  SELECT ticker, date_trunc('month', trade_date)::DATE AS calendar_month, arg_max(close, trade_date) / arg_min(close, trade_date) - 1 AS earned
+  FROM daily_prices WHERE close > 0 AND NOT isnan(close) GROUP BY ALL
+)"""
+
+SIGNAL_DECAY_SQL = _with(*_SIGNAL_CHAIN, _PICKS, _MONTHLY_RETURNS) + """,
+aged AS (
+  SELECT subreddit, year, month, ticker, age, (make_date(year, month, 1) + to_months(age::INTEGER))::DATE AS calendar_month
+  FROM picks, range(3) AS ages(age)
+)
+SELECT a.subreddit, a.year, a.month, a.age, count(r.earned), avg(r.earned),
+       (SELECT earned FROM returns f WHERE f.ticker = 'SPY' AND f.calendar_month = a.calendar_month),
+       (SELECT earned FROM returns f WHERE f.ticker = 'QQQ' AND f.calendar_month = a.calendar_month),
+       (SELECT earned FROM returns f WHERE f.ticker = 'SMH' AND f.calendar_month = a.calendar_month),
+       (SELECT earned FROM returns f WHERE f.ticker = 'XLK' AND f.calendar_month = a.calendar_month)
+FROM aged a LEFT JOIN returns r USING (ticker, calendar_month)
+GROUP BY a.subreddit, a.year, a.month, a.age, a.calendar_month"""
+
+TICKER_CO_MENTIONS_SQL = _with(_CLEAN, _UNIVERSE, _ROW_TICKERS) + """,
+single AS (SELECT ticker, count(*) AS n FROM row_tickers GROUP BY ticker),
+pairs AS (
+  SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS n
+  FROM row_tickers a JOIN row_tickers b ON a.rid = b.rid AND a.ticker < b.ticker GROUP BY ALL
+)
+SELECT ticker_a, ticker_b, p.n, x.n, y.n, p.n / (x.n + y.n - p.n)
+FROM pairs p JOIN single x ON x.ticker = ticker_a JOIN single y ON y.ticker = ticker_b"""
+
+EXCLUSION_REVIEW_SQL = _with(_CLEAN) + f""",
+listed AS (
+  SELECT DISTINCT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol FROM symbol_listings
+),
+found AS (
+  SELECT rid, unnest(list_distinct(list_filter(
+           regexp_extract_all(body, '[\\p{{L}}\\p{{N}}_]+'), lambda x: regexp_full_match(x, '[A-Z]{{1,5}}')))) AS symbol
+  FROM clean
+),
+tagged AS (
+  SELECT DISTINCT rid, substr(unnest(regexp_extract_all(body, '\\$[\\p{{L}}\\p{{N}}_]+')), 2) AS symbol FROM clean
+)
+SELECT symbol, count(*), count(t.rid), count(t.rid) / count(*), symbol IN ({_EXCLUDED})
+FROM found f JOIN listed USING (symbol) LEFT JOIN tagged t USING (rid, symbol) GROUP BY symbol"""

@@ -10,9 +10,12 @@ from tickertone.operators import research as R
 from tickertone.operators import valuation as V
 from tickertone.operators.comments import creation_micros
 from tickertone.operators.records import rows_with_records, score_records
-from tickertone.plans import common
+from tickertone.operators.signals import eligible_signals, top_picks
+from tickertone.operators.tickers import DEFAULT_EXCLUSIONS, symbol_universe
+from tickertone.plans import common, stored
 from tickertone.plans.model_jobs import three_model_records
 from tickertone.plans.valuation_jobs import KEYS, valued
+from tickertone.sources.tables import read_symbol_listings
 
 
 def _mentions(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
@@ -43,3 +46,28 @@ def portfolio_turnover_cost_job(spark: SparkSession, data_dir: str, cost: float
 def mention_author_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tickers owe a month's mentions to few authors."""
     return R.author_concentration(_mentions(spark, data_dir, "author"))
+
+
+def signal_decay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the signal survive ageing? Returns of each month's picks in that month and the two after it."""
+    picks = top_picks(eligible_signals(stored.dictionary_signals(spark, data_dir)))
+    return R.signal_decay(picks, V.clean_prices(common.prices(spark, data_dir)), V.BENCHMARKS)
+
+
+def author_track_record_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose tips come true? Each author's praise and criticism against next month's returns."""
+    clean = common.clean_rows(spark, data_dir)
+    records = common.dictionary_records(spark, data_dir, clean).where(F.size("tickers") > 0)
+    rows = rows_with_records(clean, records, ("author",)).select("author", "year", "month", "sentiment", F.explode("tickers").alias("ticker"))
+    return R.author_track_record(rows, V.clean_prices(common.prices(spark, data_dir)))
+
+
+def ticker_co_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tickers are discussed together."""
+    return R.co_mentions(score_records(common.clean_rows(spark, data_dir), universe=common.universe(spark, data_dir)))
+
+
+def exclusion_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which symbols are probably ordinary words, by how seldom they are written as cashtags."""
+    listed = symbol_universe(read_symbol_listings(spark, data_dir), exclusions=())
+    return R.exclusion_review(common.clean_rows(spark, data_dir), listed, DEFAULT_EXCLUSIONS)

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import os
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators import valuation as V
 from tickertone.operators.dictionary import DICTIONARY_MODEL
 from tickertone.operators.polarity import POLARITY_MODEL
+from tickertone.operators.research import walk_forward
 from tickertone.operators.signals import TOP_K, eligible_signals, top_picks, totals_so_far
 from tickertone.operators.valence import VALENCE_MODEL
 from tickertone.operators.weights import smoothed_weights
@@ -188,11 +191,19 @@ def monthly_excess_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.monthly_excess_returns(t["capital"], t["growth"], _prices(spark, data_dir), KEYS).drop("model")
 
 
-def smoothing_sweep_job(spark: SparkSession, data_dir: str, alphas=(0.25, 1.0, 4.0, 16.0, 64.0)) -> DataFrame:
-    """Total return of each community portfolio for several smoothing α over the same picks."""
-    picks = write_picks_table(top_picks(eligible_signals(stored.dictionary_signals(spark, data_dir))), output_dir(spark, "smoothing_sweep"), spark)
+SMOOTHING = (0.25, 1.0, 4.0, 16.0, 64.0)
+
+
+def _swept_weights(spark: SparkSession, data_dir: str, job: str, alphas: Sequence[float]) -> DataFrame:
+    """Weights of the same picks for each smoothing α, α as a column."""
+    picks = write_picks_table(top_picks(eligible_signals(stored.dictionary_signals(spark, data_dir))), output_dir(spark, job), spark)
     swept = picks.withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in alphas])))
-    weights = smoothed_weights(swept, alpha="alpha", max_tickers=TOP_K, group=["alpha"] + ["model", "subreddit", "year", "month"])
+    return smoothed_weights(swept, alpha="alpha", max_tickers=TOP_K, group=["alpha"] + ["model", "subreddit", "year", "month"])
+
+
+def smoothing_sweep_job(spark: SparkSession, data_dir: str, alphas: Sequence[float] = SMOOTHING) -> DataFrame:
+    """Total return of each community portfolio for several smoothing α over the same picks."""
+    weights = _swept_weights(spark, data_dir, "smoothing_sweep", alphas)
     keys = ["alpha"] + KEYS
     values = V.value_portfolios(weights, _prices(spark, data_dir), keys)["values"]
     last = values.groupBy(*keys).agg(F.max_by("value", "date").alias("_last"))
@@ -200,3 +211,10 @@ def smoothing_sweep_job(spark: SparkSession, data_dir: str, alphas=(0.25, 1.0, 4
     return portfolios.join(last, keys, "left").select(
         "alpha", "subreddit", (F.col("_last") / F.lit(V.CAPITAL) - F.lit(1.0)).alias("total_return")
     )
+
+
+def walk_forward_smoothing_job(spark: SparkSession, data_dir: str, alphas: Sequence[float] = SMOOTHING) -> DataFrame:
+    """Would tuning the smoothing have paid? Each month traded with the α that had done best until then."""
+    weights = _swept_weights(spark, data_dir, "walk_forward_smoothing", alphas)
+    capital = V.value_portfolios(weights, _prices(spark, data_dir), ["alpha"] + KEYS)["capital"]
+    return walk_forward(capital, "alpha", ["subreddit"], V.CAPITAL, first=1.0)
