@@ -46,3 +46,4 @@ def test_a_comment_from_the_future_hides_no_others(spark, sf001, tmp_path):
     jobs.start_daily_ticker_counts(spark, f"{tmp_path}/dump", sf001, f"{tmp_path}/table", f"{tmp_path}/state", files_per_batch=1)
     last = jobs.read_version(spark, f"{tmp_path}/table", jobs._schema(spark, "day date, subreddit string, ticker string, mentions bigint"))
     assert {tuple(r) for r in last.select(*key).collect()} == expected
+    dump.unpersist()
