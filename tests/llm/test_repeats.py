@@ -20,6 +20,38 @@ def test_suffix_array_is_in_order(limit):
         assert heads == sorted(heads)
 
 
+@pytest.mark.parametrize("kind", [np.uint8, np.uint16])
+def test_suffixes_are_sorted_only_where_wanted_ones_depend_on_them(kind):
+    rng = np.random.default_rng(5)
+    for letters, n in ((2, 3000), (4, 3000), (60, 3000), (1, 200)):
+        text = np.concatenate((rng.integers(1, letters + 1, n), [0])).astype(kind)
+        text[n // 2 : n // 2 + 100] = text[:100]
+        wanted = np.arange(n + 1) % 70 < 20
+        found = suffix_array.suffix_array(text, 60, wanted=wanted)
+        assert len(set(found)) == len(found) < (n / 2 if letters > 1 else n + 2)
+        found = found[wanted[found]]
+        assert sorted(found) == np.flatnonzero(wanted).tolist()
+        heads = [text[i : i + 60].tolist() for i in found]
+        assert heads == sorted(heads)
+
+
+def test_windows_cover_symbols_as_marked_one_by_one():
+    rng = np.random.default_rng(6)
+    values = rng.integers(0, 99, 400).astype(np.uint64)
+    assert repeats.sliding_minimum(values, 35).tolist() == [values[i : i + 35].min() for i in range(366)]
+    first = np.arange(0, 300, 30)
+    last, nothing = first + rng.integers(0, 30, 10), np.zeros(10, np.int64)
+    again = rng.integers(0, 1 << 35, 10) & rng.integers(0, 1 << 35, 10)
+    again[[2, 5]] = (1 << 35) - 1, 0
+    expected = np.zeros(400, bool)
+    for a, b, bits in zip(first.tolist(), last.tolist(), again.tolist(), strict=True):
+        for j in range(b - a + 1):
+            if bits >> j & 1:
+                expected[a + j : a + j + 50] = True
+    found = repeats.covered(repeats.Stretches(first, last, nothing, nothing, nothing, nothing), again, 400, 50)
+    assert found.tolist() == expected.tolist()
+
+
 def made_texts():
     """Invented texts with shared passages of many lengths, inner repeats and near copies."""
     rng = np.random.default_rng(8)
